@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from shopscope import defaults as D
 from shopscope.functions.rounding import round_half_up as r_up
 
-ROWS = F.count(F.lit(1))
+def _rows() -> Column:
+    return F.count(F.lit(1))
 
 
 def _mean(col: str, digits: int) -> Column:
@@ -23,7 +24,7 @@ def _mean(col: str, digits: int) -> Column:
 
 
 def _promo_rate() -> Column:
-    return r_up(F.sum("is_promo_dependent") * F.lit(100.0) / ROWS, 1)
+    return r_up(F.sum("is_promo_dependent") * F.lit(100.0) / _rows(), 1)
 
 
 MEASURES = {
@@ -47,7 +48,7 @@ def _aggs(*names: str) -> list[Column]:
 def value_tier_report(df: DataFrame) -> DataFrame:
     """Spend, frequency, value, rating, subscription, promo use and loyalty per value tier."""
     return df.groupBy("value_tier").agg(
-        ROWS.cast("bigint").alias("customer_count"),
+        _rows().cast("bigint").alias("customer_count"),
         *_aggs("avg_spend", "avg_prev_purchases", "avg_annual_freq", "avg_clv_proxy", "avg_rating",
                "subscribers", "promo_pct", "avg_loyalty_value_score", "avg_loyalty_behavior_score"),
     ).orderBy(F.col("avg_clv_proxy").desc_nulls_last(), F.col("value_tier").asc_nulls_last())
@@ -57,7 +58,7 @@ def buyer_type_report(df: DataFrame) -> DataFrame:
     """The same measures for promo-dependent against organic buyers."""
     buyer = F.when(F.col("is_promo_dependent") == 1, "Promo-Dependent").otherwise("Organic")
     return df.groupBy(buyer.alias("buyer_type")).agg(
-        ROWS.cast("bigint").alias("customer_count"),
+        _rows().cast("bigint").alias("customer_count"),
         *_aggs("avg_spend", "avg_prev_purchases", "avg_clv_proxy", "avg_rating", "avg_annual_freq",
                "subscribers", "avg_loyalty_value_score", "avg_loyalty_behavior_score"),
     ).orderBy(F.col("avg_clv_proxy").desc_nulls_last(), F.col("buyer_type").asc_nulls_last())
@@ -66,7 +67,7 @@ def buyer_type_report(df: DataFrame) -> DataFrame:
 def geo_opportunity_report(df: DataFrame, min_rows: int = D.GEO_MIN_ROWS, k: int = D.GEO_TOP_K) -> DataFrame:
     """Locations with at least ``min_rows`` rows, classified, top ``k`` by mean CLV."""
     g = df.groupBy(F.col("location").alias("state")).agg(
-        ROWS.cast("bigint").alias("customers"),
+        _rows().cast("bigint").alias("customers"),
         *_aggs("avg_spend", "avg_clv_proxy", "avg_rating", "promo_rate_pct",
                "avg_loyalty_value_score", "avg_loyalty_behavior_score"),
     ).where(F.col("customers") >= min_rows)
@@ -81,7 +82,7 @@ def geo_opportunity_report(df: DataFrame, min_rows: int = D.GEO_MIN_ROWS, k: int
 def category_role_report(df: DataFrame, threshold: float = D.RETENTION_THRESHOLD) -> DataFrame:
     """Retention or entry-point role of each category by mean previous purchases."""
     g = df.groupBy("category").agg(
-        ROWS.cast("bigint").alias("total_customers"),
+        _rows().cast("bigint").alias("total_customers"),
         *_aggs("avg_prev_purchases", "avg_spend", "avg_clv_proxy", "promo_rate_pct", "avg_rating",
                "avg_loyalty_value_score", "avg_loyalty_behavior_score"),
     )
@@ -97,12 +98,12 @@ def segment_profile_report(df: DataFrame) -> DataFrame:
     result (one row per segment), never over row-level data.
     """
     g = df.groupBy("customer_segment").agg(
-        ROWS.cast("bigint").alias("count"),
+        _rows().cast("bigint").alias("count"),
         *_aggs("avg_spend", "avg_prev_purchases", "avg_clv_proxy", "avg_rating"),
         _mean("age", 1).alias("avg_age"),
         _mean("purchase_freq_numeric", 1).alias("avg_annual_freq"),
         *_aggs("subscribers"),
-        r_up(F.count_if(F.col("gender") == "Female") * F.lit(100.0) / ROWS, 1).alias("pct_female"),
+        r_up(F.count_if(F.col("gender") == "Female") * F.lit(100.0) / _rows(), 1).alias("pct_female"),
         *_aggs("avg_loyalty_value_score", "avg_loyalty_behavior_score"),
     )
     whole = Window.partitionBy()
@@ -120,7 +121,7 @@ SUNSET_KEYS = ("category", "season", "frequency_of_purchases")
 def promo_sunset_report(df: DataFrame, segment: str = D.SUNSET_SEGMENT, k: int = D.SUNSET_TOP_K) -> DataFrame:
     """Top ``k`` (category, season, frequency) groups by spend within one segment."""
     g = df.where(F.col("customer_segment") == segment).groupBy(*SUNSET_KEYS).agg(
-        ROWS.cast("bigint").alias("count"),
+        _rows().cast("bigint").alias("count"),
         *_aggs("avg_spend", "avg_prev_purchases", "avg_rating", "avg_loyalty_value_score",
                "avg_loyalty_behavior_score"),
     )
@@ -162,7 +163,7 @@ def top_customers_per_state(df: DataFrame, k: int = 10) -> DataFrame:
 
 def state_tier_mix(df: DataFrame) -> DataFrame:
     """Rows per (state code, tier) and the tier's share of the state's rows."""
-    g = df.groupBy("state_abbrev", "value_tier").agg(ROWS.cast("bigint").alias("rows"))
+    g = df.groupBy("state_abbrev", "value_tier").agg(_rows().cast("bigint").alias("rows"))
     total = F.sum("rows").over(Window.partitionBy("state_abbrev"))
     return g.select("state_abbrev", "value_tier", "rows", r_up(F.col("rows") * F.lit(100.0) / total, 2).alias("share_pct"))
 
@@ -178,7 +179,7 @@ def segment_season_matrix(df: DataFrame, seasons=("Winter", "Spring", "Summer",
 def category_tier_revenue(df: DataFrame) -> DataFrame:
     """Spend and CLV per (category, tier), with each tier's share of the category's CLV."""
     g = df.groupBy("category", "value_tier").agg(
-        ROWS.cast("bigint").alias("rows"),
+        _rows().cast("bigint").alias("rows"),
         F.sum("purchase_amount_usd").alias("total_spend"),
         F.sum("estimated_clv_proxy").alias("total_clv"),
     )
