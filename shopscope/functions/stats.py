@@ -130,8 +130,14 @@ def _select_by_bracket(long: DataFrame, targets: Sequence[_Target], totals: Mapp
                 still.append(t)
         done = [t for t in pending if t not in still]
         if done:
-            sub = data.where(F.lit(False) | _any_within(done, lows, highs))
-            result.update(_select_by_histogram(sub, done, offsets))
+            # One histogram per target over its own bracket, keyed by target.
+            tags = {t: _Target(f"{t.key}#{t.rank}", t.rank) for t in done}
+            parts = [data.where(_within(t, lows[t], highs[t])).select(F.lit(tags[t].key).alias("k"), "v") for t in done]
+            sub = parts[0]
+            for part in parts[1:]:
+                sub = sub.unionByName(part)
+            found = _select_by_histogram(sub, list(tags.values()), {tags[t]: offsets[t] for t in done})
+            result.update({t: found[tags[t]] for t in done})
         pending = still
     if pending:
         # The sketch failed to narrow these ranks; fall back to the whole key.
@@ -148,13 +154,6 @@ def _within(t: _Target, lo: float | None, hi: float | None) -> Column:
     return cond
 
 
-def _any_within(targets: Sequence[_Target], lows, highs) -> Column:
-    cond = F.lit(False)
-    for t in targets:
-        cond = cond | _within(t, lows[t], highs[t])
-    return cond
-
-
 def column_profile(df: DataFrame, columns: Mapping[str, Column]) -> dict[str, tuple[int, int]]:
     """Non-null count and estimated distinct count of each column, in one pass."""
     aggs = []
