@@ -53,11 +53,11 @@ log = logging.getLogger("shopscope.enrich")
 # Deduplicated inputs kept cached, newest last.  Older ones are released when
 # more runs start; a lazy table over a released input recomputes it from
 # lineage, so releasing never changes a result.
-MAX_CACHED_RUNS = 2
+MAX_CACHED_RUNS = 3
 _cached: deque[DataFrame] = deque()
 
 
-def _cache(df: DataFrame) -> DataFrame:
+def cache_bounded(df: DataFrame) -> DataFrame:
     """Persist ``df``, releasing the oldest cached inputs beyond ``MAX_CACHED_RUNS``.
 
     Spark keys its cache by plan, so runs over the same input share one entry;
@@ -215,7 +215,7 @@ def enrich(
     base = prepare(raw, standardized=standardized, dedupe=dedupe)
     persisted: list[DataFrame] = []
     if persist:
-        base = _cache(base)
+        base = cache_bounded(base)
         persisted.append(base)
     fp = first_pass(base, state_codes, frequency_map)
     s, ranges, ndv, freq, state = fp.row, fp.ranges, fp.ndv, fp.frequency, fp.state
