@@ -199,6 +199,7 @@ def enrich(
     standardized: bool = False,
     dedupe: bool = True,
     persist: bool = True,
+    materialize: str = "cache",
     state_codes: Mapping[str, str] = STATE_CODES,
     frequency_map: Mapping[str, int] = ANNUAL_PURCHASES,
     tier_probs: Sequence[float] = TIER_PROBS,
@@ -208,13 +209,19 @@ def enrich(
 
     ``raw`` holds the purchase export with raw or standardized column names
     (``standardized=True`` skips renaming).  ``dedupe=False`` keeps every row,
-    for inputs that were deduplicated upstream.  Two small jobs compute the
+    for inputs that were deduplicated upstream.  ``materialize`` chooses how
+    the deduplicated rows are kept for the statistics passes: ``"cache"``
+    (executor memory and disk, rebuilt from lineage if an executor is lost)
+    or ``"checkpoint"`` (written to the session's ``spark.checkpoint.dir``,
+    which cuts the lineage; for very large inputs).  Two small jobs compute the
     statistics; the returned tables are lazy projections over the persisted,
     deduplicated rows.
     """
     base = prepare(raw, standardized=standardized, dedupe=dedupe)
     persisted: list[DataFrame] = []
-    if persist:
+    if persist and materialize == "checkpoint":
+        base = base.checkpoint(eager=True)
+    elif persist:
         base = cache_bounded(base)
         persisted.append(base)
     fp = first_pass(base, state_codes, frequency_map)

@@ -368,7 +368,11 @@ SELECT d.file_name, CAST(deliveries AS BIGINT) AS deliveries, first_landed_at, l
 FROM d JOIN p USING (file_name) GROUP BY d.file_name, deliveries, first_landed_at, last_landed_at"""
 
 
+ENRICH_PURCHASES = ENRICHED + "SELECT * FROM enriched"
+
 ORACLE: dict[str, str] = {
+    "enrich_purchases": ENRICH_PURCHASES,
+    "export_features_csv": CUSTOMER_FEATURES,
     "value_tier_report": VALUE_TIER_REPORT,
     "buyer_type_report": BUYER_TYPE_REPORT,
     "geo_opportunity_report": GEO_OPPORTUNITY_REPORT,

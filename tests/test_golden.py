@@ -56,3 +56,9 @@ def test_correlations_and_winner(run):
     assert corr["loyalty_score_behavior"]["correlation"] == pytest.approx(0.7342, abs=1e-4)
     assert corr["loyalty_score_value"]["n_pairs"] == 7
     assert analysis.loyalty_winner(run.enriched).first()["winner"] == "loyalty_score_behavior"
+
+
+def test_checkpointed_input_gives_same_rows(spark, run):
+    again = enrich(purchases(spark, GOLDEN), materialize="checkpoint")
+    assert again.stats.cut_points == run.stats.cut_points
+    assert sorted(again.enriched.collect()) == sorted(run.enriched.collect())
