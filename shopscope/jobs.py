@@ -326,6 +326,11 @@ def promo_sunset_targets(spark: SparkSession, base: str) -> DataFrame:
     return reports.promo_sunset_targets(_enriched(spark, base))
 
 
+def customer_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Enriched rows folded to one row per customer id, with the best row's tier and segment."""
+    return reports.customer_rollup(_enriched(spark, base))
+
+
 def top_customers_per_state(spark: SparkSession, base: str) -> DataFrame:
     return reports.top_customers_per_state(_enriched(spark, base))
 

@@ -186,3 +186,26 @@ def category_tier_revenue(df: DataFrame) -> DataFrame:
     cat_total = F.sum("total_clv").over(Window.partitionBy("category"))
     share = F.when(cat_total != 0, r_up(F.col("total_clv") * F.lit(100.0) / cat_total, 2))
     return g.select("category", "value_tier", "rows", "total_spend", "total_clv", share.alias("clv_share_pct"))
+
+
+def customer_rollup(df: DataFrame) -> DataFrame:
+    """One row per customer id over the enriched rows.
+
+    Customer ids repeat across rows, so per-customer questions need the rows
+    folded first: the row count, total and mean spend, mean rating, the best
+    CLV proxy and composite, and the tier and segment of the customer's
+    highest-composite row (ties go to the greater segment, then tier).  Every
+    measure is a partial aggregate, so a customer holding a large share of all
+    rows is folded inside each task before the shuffle.
+    """
+    best = F.max(F.struct("value_composite", "customer_segment", "value_tier"))
+    return df.groupBy("customer_id").agg(
+        _rows().cast("bigint").alias("rows"),
+        F.sum("purchase_amount_usd").cast("bigint").alias("total_spend"),
+        *_aggs("avg_spend", "avg_rating"),
+        F.max("estimated_clv_proxy").alias("best_clv_proxy"),
+        best.alias("_best"),
+    ).select("customer_id", "rows", "total_spend", "avg_spend", "avg_rating", "best_clv_proxy",
+             F.col("_best.value_composite").alias("best_composite"),
+             F.col("_best.value_tier").alias("value_tier"),
+             F.col("_best.customer_segment").alias("customer_segment"))

@@ -281,6 +281,21 @@ SELECT *, CASE WHEN SUM(total_clv) OVER (PARTITION BY category) <> 0 THEN
          {r_up("total_clv * 100e0 / SUM(total_clv) OVER (PARTITION BY category)", 2)} END AS clv_share_pct
 FROM g"""
 
+CUSTOMER_ROLLUP = ENRICHED + f""",
+g AS (
+  SELECT customer_id, CAST(COUNT(*) AS BIGINT) AS rows, CAST(SUM(purchase_amount_usd) AS BIGINT) AS total_spend,
+         {_measures("avg_spend", "avg_rating")}, MAX(estimated_clv_proxy) AS best_clv_proxy
+  FROM enriched GROUP BY customer_id
+),
+b AS (
+  SELECT customer_id, value_composite AS best_composite, value_tier, customer_segment,
+         ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY value_composite DESC NULLS LAST,
+                            customer_segment DESC NULLS LAST, value_tier DESC NULLS LAST) AS rn
+  FROM enriched
+)
+SELECT g.*, b.best_composite, b.value_tier, b.customer_segment
+FROM g JOIN b ON g.customer_id IS NOT DISTINCT FROM b.customer_id AND b.rn = 1"""
+
 TOP_CUSTOMERS_PER_STATE = ENRICHED + """,
 r AS (
   SELECT state_abbrev, CAST(ROW_NUMBER() OVER (PARTITION BY state_abbrev ORDER BY estimated_clv_proxy DESC NULLS LAST,
@@ -394,6 +409,7 @@ ORACLE: dict[str, str] = {
     "segment_season_matrix": SEGMENT_SEASON_MATRIX,
     "category_tier_revenue": CATEGORY_TIER_REVENUE,
     "top_customers_per_state": TOP_CUSTOMERS_PER_STATE,
+    "customer_rollup": CUSTOMER_ROLLUP,
     "promo_sunset_targets": PROMO_SUNSET_TARGETS,
     "clean_purchases": CLEAN_PURCHASES,
     "value_features": VALUE_FEATURES,

@@ -164,3 +164,23 @@ def test_rounding_rules(spark):
     assert [r[0] for r in ints.select(round_half_even("x", 0)).collect()] == [0.0, 2.0, 2.0, -0.0]
     assert [r[0] for r in ints.select(round_half_up("x", 0)).collect()] == [1.0, 2.0, 3.0, -1.0]
     assert not any(isinstance(v, float) and math.isnan(v) for v in up if v is not None)
+
+
+def test_customer_rollup_folds_repeated_ids(spark):
+    schema = ("customer_id bigint, purchase_amount_usd bigint, review_rating double, estimated_clv_proxy double, "
+              "value_composite double, value_tier string, customer_segment string")
+    hot = [(7, 10, 4.0, 1.5, 0.2, "Low", "A")] * 50 + [(7, 30, 2.0, 9.0, 0.9, "High", "B")]
+    rows = hot + [
+        (8, 5, 3.0, 1.0, 0.5, "Mid", "A"), (8, 5, 3.0, 1.0, 0.5, "Mid", "C"),  # tie on composite
+        (9, 1, None, None, None, "Low", "Z"), (9, 2, 5.0, 2.0, 0.1, "Low", "A"),  # a null composite loses
+        (None, 3, 1.0, 0.5, 0.3, "Low", "A"),
+    ]
+    got = {r["customer_id"]: r for r in reports.customer_rollup(spark.createDataFrame(rows, schema).repartition(4)).collect()}
+    assert set(got) == {7, 8, 9, None}
+    hot_row = got[7]
+    assert (hot_row["rows"], hot_row["total_spend"], hot_row["best_clv_proxy"]) == (51, 530, 9.0)
+    assert hot_row["avg_spend"] == round(530 / 51, 2)
+    assert (hot_row["value_tier"], hot_row["customer_segment"], hot_row["best_composite"]) == ("High", "B", 0.9)
+    assert got[8]["customer_segment"] == "C"
+    assert (got[9]["customer_segment"], got[9]["avg_rating"]) == ("A", 5.0)
+    assert got[None]["rows"] == 1

@@ -19,7 +19,8 @@ def plan(df) -> str:
 
 
 @pytest.mark.parametrize("name", ["value_tier_report", "segment_profile_report", "top_customers_per_state",
-                                  "promo_sunset_targets", "ingest_export_csv", "source_overlap"])
+                                  "promo_sunset_targets", "ingest_export_csv", "source_overlap",
+                                  "customer_rollup"])
 def test_no_python_udfs(spark, sf, name):
     p = plan(getattr(jobs, name)(spark, sf))
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
