@@ -58,3 +58,9 @@ def test_scores_and_segments(spark, sf):
     r = e.groupBy("value_tier").agg(F.min("value_composite").alias("lo"), F.max("value_composite").alias("hi")).collect()
     t = {x["value_tier"]: x for x in r}
     assert t["Low"]["hi"] < t["Mid"]["lo"] and t["Mid"]["hi"] < t["High"]["lo"]
+
+
+def test_customer_rollup_folds_before_the_shuffle(spark, sf):
+    p = plan(jobs.customer_rollup(spark, sf))
+    assert "partial_max" in p and "partial_sum" in p
+    assert "hashpartitioning(customer_id" in p
