@@ -214,6 +214,19 @@ SELECT 'loyalty_score_behavior',
             ELSE corr(estimated_clv_proxy, loyalty_score_behavior) END
 FROM enriched"""
 
+LOYALTY_WINNER = ENRICHED + """,
+c AS (
+  SELECT CASE WHEN isnan(corr(estimated_clv_proxy, loyalty_score_value)) THEN NULL
+              ELSE corr(estimated_clv_proxy, loyalty_score_value) END AS value_correlation,
+         CASE WHEN isnan(corr(estimated_clv_proxy, loyalty_score_behavior)) THEN NULL
+              ELSE corr(estimated_clv_proxy, loyalty_score_behavior) END AS behavior_correlation
+  FROM enriched
+)
+SELECT *, CASE WHEN value_correlation IS NOT NULL AND behavior_correlation IS NOT NULL
+                    AND abs(value_correlation) > abs(behavior_correlation) THEN 'loyalty_score_value'
+               ELSE 'loyalty_score_behavior' END AS winner
+FROM c"""
+
 VALUE_CUTPOINTS = ENRICHED + """
 SELECT CAST(n_vc AS BIGINT) AS n_values, q33, q66 FROM cuts"""
 
@@ -410,6 +423,8 @@ ORACLE: dict[str, str] = {
     "category_tier_revenue": CATEGORY_TIER_REVENUE,
     "top_customers_per_state": TOP_CUSTOMERS_PER_STATE,
     "customer_rollup": CUSTOMER_ROLLUP,
+    "loyalty_winner": LOYALTY_WINNER,
+    "run_report_sql": VALUE_TIER_REPORT,
     "promo_sunset_targets": PROMO_SUNSET_TARGETS,
     "clean_purchases": CLEAN_PURCHASES,
     "value_features": VALUE_FEATURES,
