@@ -27,8 +27,9 @@ from shopscope.llm.scratch import write_shared
 
 SAMPLE = 20_000  # vectors that the trees are fitted on, at most
 TREES = 4
-LEAF = 300  # sampled vectors in a leaf, about
-RECALL = 0.97  # share of true neighbours that the sample's queries must find
+LEAF = 750  # vectors in a leaf, about; more where the sample is too small to split further
+LEAST_SAMPLED = 16  # sampled vectors in a leaf
+RECALL = 0.95  # share of true neighbours that the sample's queries must find
 BLOCK = 20_000  # vectors or queries searched at a time
 
 
@@ -70,9 +71,10 @@ class Forest:
         return found
 
 
-def fit_forest(sample: np.ndarray, neighbours: int, trees: int = TREES, leaf: int = LEAF, recall: float = RECALL) -> Forest:
-    """Fit the trees on a sample and measure how many leaves a query must visit."""
-    random, depth = np.random.default_rng(11), max(0, int(np.log2(max(len(sample) / leaf, 1))))
+def fit_forest(sample: np.ndarray, total: int, neighbours: int, trees: int = TREES, leaf: int = LEAF, recall: float = RECALL) -> Forest:
+    """Fit trees for ``total`` vectors on a sample of them, and measure how many leaves a query must visit."""
+    leaves = min(total / leaf, len(sample) / LEAST_SAMPLED)
+    random, depth = np.random.default_rng(11), max(0, int(np.log2(max(leaves, 1))))
     normals, offsets = np.zeros((trees, 2 ** depth - 1, sample.shape[1])), np.zeros((trees, 2 ** depth - 1))
     for tree in range(trees):
         members = {0: np.arange(len(sample))}
@@ -126,7 +128,7 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20) -> DataF
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     valid = valid.where(F.size("vector") == sizes["size"])
     sample = valid.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toPandas()["vector"]
-    forest = fit_forest(_stacked(sample), neighbours)
+    forest = fit_forest(_stacked(sample), sizes["count"], neighbours)
 
     @F.pandas_udf("array<long>")
     def filed(rows: pd.Series) -> pd.Series:
