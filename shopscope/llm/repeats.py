@@ -10,12 +10,14 @@ the corpus, so they are first gathered into runs:
    a run.
 2. Runs whose anchor occurs once hold no repeated window and are done.
 3. Runs that are equal as a whole hold repeated windows only and are done.
-4. What is left, mostly the ends of repeated passages, is compared window by
-   window, among the runs with the same anchor.  Anchors with very many
-   different runs are compared by window instead, so that no task has to hold
-   all their runs.
-
-Strings are compared by 64-bit hashes of their bytes.
+4. What is left, mostly the ends of repeated passages, is compared byte by
+   byte among the runs with the same anchor: each task sorts shards of them
+   into Burrows-Wheeler transforms and merges these.  Anchors with very many
+   different runs are compared by the hashes of their windows instead, so that
+   no task has to hold all their runs.
+
+Anchors, runs and the windows of very common anchors are told apart by 64-bit
+hashes.
 """
 
 from __future__ import annotations
@@ -28,11 +30,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopscope.llm.scratch import write_shared
+from shopscope.llm.transforms import repeated_starts
 
 LENGTH = 200
 CHUNK = 1 << 20  # windows of a text hashed at a time
 MANY_RUNS = 5_000  # different runs of an anchor that one task still compares
-BATCH_WINDOWS = 1 << 20
+SHARD = 1 << 19  # bytes of runs in one transform
+SHARDS = 2  # merged at a time, or as many as the runs of one anchor need
+END = b"\xff"  # stands between runs; no byte of a text in UTF-8 has this value
 _BYTE_VALUES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -77,7 +82,7 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 def runs_of(data: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Runs of windows with one anchor: first window, end of the last one's start, anchor hash, run hash."""
-    part = max(length // 4, 1)
+    part = max(length // 2, 1)
     for at in range(0, len(data) - length + 1, CHUNK):
         hashes = Hashes(data[at:at + CHUNK + length - 1])
         anchors = hashes.every(part)
@@ -103,43 +108,60 @@ def _runs(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame
         yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*rows)))))
 
 
-def _windows(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """Window hashes of the runs listed beside each text."""
+def _contents(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """The bytes of the runs listed beside each text."""
     for batch in batches:
         for text, runs in zip(batch["text"], batch["runs"]):
-            data, rows = text.encode(), []
-            for run in runs:
-                hashes = Hashes(data[run["first"]:run["stop"] + length - 1]).every(length)
-                rows.append((run["anchor"], run["many"], run["single"], run["key"], run["first"], hashes.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["anchor", "many", "single", "key", "first", "windows"])
+            data = text.encode()
+            rows = [(r["anchor"], r["many"], r["single"], r["key"], r["first"], data[r["first"]:r["stop"] + length - 1]) for r in runs]
+            yield pd.DataFrame(rows, columns=["anchor", "many", "single", "key", "first", "content"])
+
+
+def _windows(content: Column, length: int) -> Column:
+    """Hash of every window of a run."""
+
+    @F.pandas_udf("array<long>")
+    def hashed(contents: pd.Series) -> pd.Series:
+        return pd.Series([Hashes(c).every(length).view(np.int64) for c in contents], dtype="object")
+
+    return hashed(content)
 
 
-def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Places of repeated windows in single runs; the partition is sorted by anchor."""
+def repeated_windows(runs: pd.DataFrame, length: int) -> pd.DataFrame:
+    """``key`` and ``first`` byte of the windows in single ``runs`` that another place in ``runs`` holds too."""
+    sizes = runs["content"].map(len).to_numpy() + 1
+    shard = np.cumsum(sizes) // max(SHARD, -(-int(sizes.sum()) // 255))
+    found = []
+    for number, own in enumerate(np.split(np.arange(len(runs)), np.flatnonzero(np.diff(shard)) + 1)):
+        found.append((own, END.join([*runs["content"].iloc[own], b""])))
+    rows = []
+    for (own, data), starts in zip(found, repeated_starts([d for _, d in found], length)):
+        begins = np.cumsum(sizes[own]) - sizes[own]
+        run = np.searchsorted(begins, starts, side="right") - 1
+        offset = starts - begins[run]
+        hit = (offset + length < sizes[own][run]) & runs["single"].to_numpy()[own][run]
+        picked = runs.iloc[own[run[hit]]]
+        rows.append(pd.DataFrame({"key": picked["key"].to_numpy(), "first": picked["first"].to_numpy() + offset[hit]}))
+    return pd.concat(rows)
 
-    def repeated(rows: pd.DataFrame) -> pd.DataFrame:
-        sizes = rows["windows"].map(len).to_numpy()
-        own = np.repeat(np.arange(len(rows)), sizes)
-        offset = np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        _, kind, counts = np.unique(np.concatenate(rows["windows"].to_numpy()), return_inverse=True, return_counts=True)
-        hit = (counts[kind] > 1) & rows["single"].to_numpy()[own]
-        return pd.DataFrame({"key": rows["key"].to_numpy()[own[hit]], "first": rows["first"].to_numpy()[own[hit]] + offset[hit]})
 
+def _compare(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """:func:`repeated_windows` of a partition that is sorted by anchor, some anchors at a time."""
     kept: list[pd.DataFrame] = []
     size = 0
     for batch in batches:
         if not len(batch):
             continue
         kept.append(batch)
-        size += int(batch["windows"].map(len).sum())
-        if size > BATCH_WINDOWS:
+        size += int(batch["content"].map(len).sum())
+        if size > SHARD * SHARDS:
             rows = pd.concat(kept, ignore_index=True)
             last = (rows["anchor"] == rows["anchor"].iloc[-1]).to_numpy()
             if not last.all():
-                yield repeated(rows[~last])
-            kept, size = [rows[last]], 0
+                yield repeated_windows(rows[~last], length)
+            kept, size = [rows[last]], int(rows["content"][last].map(len).sum())
     if kept:
-        yield repeated(pd.concat(kept, ignore_index=True))
+        yield repeated_windows(pd.concat(kept, ignore_index=True), length)
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -162,12 +184,12 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     open_runs = kinds.join(several, "anchor").select("place.*", F.struct(
         "anchor", (F.col("runs") > MANY_RUNS).alias("many"), (F.col("copies") == 1).alias("single"), "place.*").alias("run"))
     listed = open_runs.groupBy("key").agg(F.collect_list("run").alias("runs"))
-    windows = write_shared(texts.dropDuplicates(["key"]).join(listed, "key").select("text", "runs").mapInPandas(
-        lambda b: _windows(b, length),
-        "anchor long, many boolean, single boolean, key long, first long, windows array<long>"), "windows")
-    few = windows.where(~F.col("many")).repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
-        _compare, "key long, first long")
-    each = windows.where("many").select("key", "first", "single", F.posexplode("windows").alias("at", "window"))
+    contents = write_shared(texts.dropDuplicates(["key"]).join(listed, "key").select("text", "runs").mapInPandas(
+        lambda b: _contents(b, length),
+        "anchor long, many boolean, single boolean, key long, first long, content binary"), "contents")
+    few = contents.where(~F.col("many")).repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
+        lambda b: _compare(b, length), "key long, first long")
+    each = contents.where("many").select("key", "first", "single", F.posexplode(_windows(F.col("content"), length)).alias("at", "window"))
     twice = each.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("window")
     many = each.where("single").join(twice, "window").select("key", (F.col("first") + F.col("at")).alias("first"))
     spans = whole.unionByName(few.unionByName(many).select("key", "first", (F.col("first") + length).alias("end")))
