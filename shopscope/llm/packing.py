@@ -13,56 +13,60 @@ the partition, and no row is shuffled.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shopscope.llm.bpe import byte_letters
+
 SEQUENCE = 2048
 OPEN_WINDOWS = 16
 END_OF_DOCUMENT = 1
 ID_BYTES = 4
-MAX_CACHED_WORDS = 300_000
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-# The words that byte-level tokenizers of this kind encode one by one.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# How byte-level tokenizers of this kind split a text before merging.
+WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+LETTER_KINDS = {"a": r"\p{L}", "1": r"\p{N}", "!": r"[^\s\p{L}\p{N}]"}  # an example of each kind and its pattern
 
 
 class Tokens:
-    """Token ids of texts; words seen before are looked up."""
+    """Token ids of texts by a byte-level tokenizer, described by a JSON file's text.
+
+    The ids must follow the order of the merges.  Texts with characters that
+    the fast encoder would split otherwise go to the tokenizer itself.
+    """
 
     def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.tokenizer, described = Tokenizer.from_str(definition), json.loads(definition)
+        special = {t["content"]: t["id"] for t in described["added_tokens"]}
+        byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
+        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in described["model"]["vocab"].items() if token not in special}
+        self.fast = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+        one_byte = {bytes([b]): b for b in range(256)}
+        self.kinds = {example: tiktoken.Encoding(example, pat_str=pattern, mergeable_ranks=one_byte, special_tokens={})
+                      for example, pattern in LETTER_KINDS.items()}
         self.plain: dict[str, bool] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian 32-bit integers."""
-        if any(s in text for s in self.special) or not (text.isascii() or all(map(self._is_plain, set(text)))):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = WORDS.findall(text)
-        new = set(words).difference(self.known)
-        if new and len(self.known) > MAX_CACHED_WORDS:
-            self.known.clear()
-            new = set(words)
-        if new:
-            listed = list(new)
-            for word, found in zip(listed, self.tokenizer.encode_batch_fast(listed, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        if text.isascii() or all(map(self._is_plain, set(text))):
+            return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _is_plain(self, letter: str) -> bool:
-        """Whether ``WORDS`` and the tokenizer put this character in the same class."""
+        """Whether both encoders count this character as the same kind."""
         if letter not in self.plain:
             self.plain[letter] = all(
-                len(self.tokenizer.pre_tokenizer.pre_tokenize_str(x + letter + x)) == len(WORDS.findall(x + letter + x)) for x in "a1!")
+                (len(self.tokenizer.pre_tokenizer.pre_tokenize_str(x + letter + x)) == 1) == bool(kind.encode_ordinary(letter))
+                for x, kind in self.kinds.items())
         return self.plain[letter]
 
 
