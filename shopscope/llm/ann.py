@@ -8,8 +8,10 @@ side of a split, until it has enough leaves.  The vectors in those leaves are
 compared with the query exactly.
 
 How many leaves are enough is measured on the sample: as many as find the
-wanted share of the true neighbours there.  Leaves with many vectors or
-queries are searched in blocks, so no task has to hold a whole leaf.
+wanted share of the true neighbours there.  The nearest vectors of the sample are
+candidates too: what is less near than all of them cannot be among the nearest,
+so a leaf returns few rows.  Leaves with many vectors or queries
+are searched in blocks, so no task has to hold a whole leaf.
 """
 
 from __future__ import annotations
@@ -103,6 +105,11 @@ def _stacked(vectors: Iterable) -> np.ndarray:
     return np.stack([np.asarray(v, np.float64) for v in vectors])
 
 
+def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products row by row, equal for equal rows."""
+    return np.einsum("ij,ij->i", a, np.broadcast_to(b, a.shape))
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector can be compared: it has only finite components, and one that is not zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -127,8 +134,10 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20) -> DataF
     if sizes is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     valid = valid.where(F.size("vector") == sizes["size"])
-    sample = valid.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toPandas()["vector"]
-    forest = fit_forest(_stacked(sample), sizes["count"], neighbours)
+    sample = valid.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vec_id", "vector").toPandas()
+    sample = sample.drop_duplicates("vec_id")
+    sampled_ids, sample = sample["vec_id"].to_numpy(), _stacked(sample["vector"])
+    forest, keep = fit_forest(sample, sizes["count"], neighbours), neighbours + 1
 
     @F.pandas_udf("array<long>")
     def filed(rows: pd.Series) -> pd.Series:
@@ -138,11 +147,21 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20) -> DataF
     def visited(rows: pd.Series) -> pd.Series:
         return pd.Series([forest.nearest_leaves(np.asarray(v), forest.probes) for v in rows], dtype="object")
 
+    @F.pandas_udf("array<struct<vec_id:long,score:double>>")
+    def sampled(rows: pd.Series) -> pd.Series:
+        found = []
+        for vector in _stacked(rows) if len(rows) else []:
+            near = np.argpartition(-(sample @ vector), min(keep, len(sample)) - 1)[:keep]
+            found.append([{"vec_id": i, "score": x} for i, x in zip(sampled_ids[near].tolist(), _products(sample[near], vector).tolist())])
+        return pd.Series(found, dtype="object")
+
     # Of equal vectors only the smallest ids can be among the nearest.
     copies = Window.partitionBy("vector").orderBy("vec_id")
-    stored = write_shared(valid.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= neighbours + 1)
+    stored = write_shared(valid.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= keep)
                           .select("vec_id", "vector", filed("vector").alias("leaves")), "vectors")
-    asking = write_shared(valid.where("asks").select("vec_id", "vector", visited("vector").alias("leaves")), "queries")
+    asking = write_shared(valid.where("asks").select("vec_id", "vector", visited("vector").alias("leaves"), sampled("vector").alias("near")),
+                         "queries")
+    enough = F.when(F.size("near") == keep, F.array_min("near.score")).otherwise(float("-inf"))
 
     # Each leaf is a grid of blocks: every block of its vectors meets every block of its queries.
     blocks = []
@@ -157,30 +176,29 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20) -> DataF
                                for leaf in found for at in [i * 2654435761 % 4294967291 % max(own[leaf], 1)] for b in range(other[leaf])]
                               for i, found in zip(ids.tolist(), leaves)], dtype="object")
 
-        return side.select("vec_id", "vector", F.explode(cells("vec_id", "leaves")).alias("cell")).select("cell.*", "vec_id", "vector")
+        rest = [c for c in side.columns if c != "leaves"]
+        return side.select(*rest, F.explode(cells("vec_id", "leaves")).alias("cell")).select("cell.*", *rest)
 
     def compare(stored_rows: pd.DataFrame, asking_rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
         if len(stored_rows) and len(asking_rows):
             ids, matrix = stored_rows["vec_id"].to_numpy(), _stacked(stored_rows["vector"])
             for at in range(0, len(asking_rows), 256):
                 asked = asking_rows.iloc[at:at + 256]
-                queries = _stacked(asked["vector"])
-                for query_id, query, scores in zip(asked["vec_id"], queries, queries @ matrix.T):
-                    if len(ids) > neighbours + 1:
-                        limit = np.partition(scores, -neighbours - 1)[-neighbours - 1]
-                        near = np.flatnonzero(scores >= limit - 1e-9 * (1 + abs(limit)))
-                    else:
-                        near = np.arange(len(ids))
-                    near = near[ids[near] != query_id]
-                    exact = np.einsum("ij,ij->i", matrix[near], np.broadcast_to(query, (len(near), len(query))))
-                    best = np.lexsort((ids[near], -exact))[:neighbours]
-                    found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": exact[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+                queries, limit = _stacked(asked["vector"]), asked["floor"].to_numpy()
+                scores = queries @ matrix.T
+                if len(ids) > keep:
+                    limit = np.maximum(limit, np.partition(scores, -keep, axis=1)[:, -keep])
+                row, near = np.nonzero(scores >= (limit - 1e-9 * (1 + np.abs(limit)))[:, None])
+                found.append(pd.DataFrame({"query_id": asked["vec_id"].to_numpy()[row], "vec_id": ids[near],
+                                           "score": _products(matrix[near], queries[row])}))
+        return pd.concat(found[-1:] if len(found) == 2 else found)
 
     cell = ["leaf", "vectors", "queries"]
-    pairs = (dealt(stored, *blocks, True).groupBy(cell).cogroup(dealt(asking, *blocks[::-1], False).groupBy(cell))
-             .applyInPandas(compare, result).dropDuplicates(["query_id", "vec_id"]))
+    pairs = (dealt(stored, *blocks, True).groupBy(cell).cogroup(dealt(asking.select("vec_id", "vector", "leaves", enough.alias("floor")), *blocks[::-1], False).groupBy(cell))
+             .applyInPandas(compare, result)
+             .unionByName(asking.select(F.col("vec_id").alias("query_id"), F.inline("near"))).where(F.col("query_id") != F.col("vec_id"))
+             .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours).select(
         "query_id", "rank", "vec_id", "score")
