@@ -30,7 +30,8 @@ def standard_name_expr(raw: Column) -> Column:
 
     Used where names arrive as data, such as header lines of landed CSV files.
     """
-    name = F.translate(F.trim(raw), _ASCII_UPPER, _ASCII_LOWER)
+    trimmed = F.regexp_replace(raw, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
+    name = F.translate(trimmed, _ASCII_UPPER, _ASCII_LOWER)
     name = F.translate(name, "()", "")
     return F.translate(name, " /", "__")
 

@@ -8,7 +8,7 @@ schema-generic profilers).  Jobs that publish tables write below
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscope import defaults as D
@@ -19,7 +19,7 @@ from shopscope.operators.cleaning import standardize
 from shopscope.operators.upsert import parsed_updates, upsert_by_customer
 from shopscope.operators.validation import assert_no_nulls, null_check
 from shopscope.plans import publish
-from shopscope.plans.enrich import Enrichment, enrich, first_pass, prepare
+from shopscope.plans.enrich import Enrichment, cache_bounded, clean, enrich, first_pass, prepare, value_cut_points
 from shopscope.plans.report_sql import VALUE_TIER_REPORT_SQL
 from shopscope.plans.report_sql import run_report_sql as _run_sql
 from shopscope.sources import exports
@@ -30,6 +30,7 @@ LEGACY = "legacy_purchases"
 EXPORTS = "purchase_exports"
 
 APPROX_ACCURACY = 10_000  # rank error at most 1 / 10,000 of the rows
+DISTINCT_SKETCH_BITS = 17  # log2 of the sketch's registers
 
 
 def _raw(spark: SparkSession, base: str) -> DataFrame:
@@ -40,6 +41,11 @@ def _run(spark: SparkSession, base: str) -> Enrichment:
     return enrich(_raw(spark, base))
 
 
+def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """``df`` written as the new version of table ``name``, read back."""
+    return publish.publish_version(spark, {name: df}, f"{publish.output_root(spark)}/{name}")[name]
+
+
 def _enriched(spark: SparkSession, base: str) -> DataFrame:
     return _run(spark, base).enriched
 
@@ -48,7 +54,7 @@ def _enriched(spark: SparkSession, base: str) -> DataFrame:
 
 def clean_purchases(spark: SparkSession, base: str) -> DataFrame:
     """Standardized, deduplicated rows with imputed ratings and state codes."""
-    return _run(spark, base).cleaned
+    return clean(_raw(spark, base))
 
 
 def duplicate_count(spark: SparkSession, base: str) -> DataFrame:
@@ -75,14 +81,14 @@ def unmapped_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def unmapped_locations(spark: SparkSession, base: str) -> DataFrame:
     """Each location value without a state code, with its row count."""
-    cleaned = _run(spark, base).cleaned
+    cleaned = clean(_raw(spark, base))
     return cleaned.where(F.col("state_abbrev").isNull()).groupBy("location").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
 def discount_promo_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Cross-tab of discount_applied against promo_code_used."""
-    cleaned = _run(spark, base).cleaned
+    cleaned = clean(_raw(spark, base))
     return cleaned.groupBy("discount_applied", "promo_code_used").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows")).select(
         "*", F.col("discount_applied").eqNullSafe(F.col("promo_code_used")).alias("agrees"))
@@ -90,7 +96,7 @@ def discount_promo_mismatch(spark: SparkSession, base: str) -> DataFrame:
 
 def repeated_customer_ids(spark: SparkSession, base: str) -> DataFrame:
     """Customer ids on more than one cleaned row, with distinct amounts among them."""
-    cleaned = _run(spark, base).cleaned
+    cleaned = clean(_raw(spark, base))
     return cleaned.groupBy("customer_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count_distinct("purchase_amount_usd").cast("bigint").alias("distinct_amounts"),
@@ -117,34 +123,44 @@ def loyalty_features(spark: SparkSession, base: str) -> DataFrame:
 
 def value_cutpoints(spark: SparkSession, base: str) -> DataFrame:
     """Exact 0.33 and 0.66 quantiles of the value composite."""
-    st = _run(spark, base).stats
-    q33, q66 = st.cut_points if st.n_composites else (None, None)
-    return spark.createDataFrame([(st.n_composites, q33, q66)], "n_values bigint, q33 double, q66 double")
+    n, (q33, q66) = value_cut_points(_raw(spark, base))
+    return spark.createDataFrame([(n, q33, q66)], "n_values bigint, q33 double, q66 double")
+
+
+def _approx_quantile(value: Column, n: int, p: float) -> Column:
+    """Approximate quantile of ``n`` values, interpolated between the two ranks around it."""
+    if not n:
+        return F.lit(None).cast("double")
+    at = p * (n - 1)
+    below = int(at)
+    shares = [(below + 0.5) / n, (min(below + 1, n - 1) + 0.5) / n]
+    found = F.percentile_approx(value, F.array(*map(F.lit, shares)), APPROX_ACCURACY)
+    return found[0] + (found[1] - found[0]) * F.lit(at - below)
 
 
 def approx_value_cutpoints(spark: SparkSession, base: str) -> DataFrame:
     """Approximate composite cut points (rank error at most 1e-4) from one sketch aggregate."""
-    rows = prepare(_raw(spark, base))
+    rows = cache_bounded(prepare(_raw(spark, base)))
     fp = first_pass(rows)
-    v = fp.composite() if fp.n_composites else F.lit(None).cast("double")
-    q = F.percentile_approx(v, F.array(F.lit(D.TIER_PROBS[0]), F.lit(D.TIER_PROBS[1])), APPROX_ACCURACY)
-    return rows.agg(F.count(v).cast("bigint").alias("n_values"), q.alias("q")).select(
-        "n_values", F.col("q")[0].alias("q33"), F.col("q")[1].alias("q66"))
+    n = fp.n_composites
+    v = fp.composite() if n else F.lit(None).cast("double")
+    return rows.agg(F.count(v).cast("bigint").alias("n_values"),
+                    *[_approx_quantile(v, n, p).alias(name) for p, name in zip(D.TIER_PROBS, ("q33", "q66"))])
 
 
 def approx_rating_median(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median rating (rank error at most 1e-4) over deduplicated rows."""
-    rows = prepare(_raw(spark, base))
+    rows = cache_bounded(prepare(_raw(spark, base)).select("review_rating"))
     r = F.col("review_rating")
-    return rows.agg(F.count(r).cast("bigint").alias("n_values"),
-                    F.percentile_approx(r, F.lit(0.5), APPROX_ACCURACY).alias("median_rating"))
+    n = rows.agg(F.count(r)).first()[0]
+    return rows.agg(F.count(r).cast("bigint").alias("n_values"), _approx_quantile(r, n, 0.5).alias("median_rating"))
 
 
 def approx_distinct_customers(spark: SparkSession, base: str) -> DataFrame:
-    """Row count and a HyperLogLog++ estimate of distinct customer ids (1% standard error)."""
+    """Row count and a sketch's estimate of distinct customer ids (about 0.3% standard error)."""
     cleaned = prepare(_raw(spark, base))
     return cleaned.agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
-                       F.approx_count_distinct("customer_id", 0.01).cast("bigint").alias("approx_customers"))
+                       F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(DISTINCT_SKETCH_BITS))).cast("bigint").alias("approx_customers"))
 
 
 # ---------------------------------------------------------------- enrichment and export
@@ -153,17 +169,15 @@ def enrich_purchases(spark: SparkSession, base: str) -> DataFrame:
     """Whole job: enrich, validate the feature columns, write both tables; return the enriched table."""
     run = _run(spark, base)
     assert_no_nulls(run.enriched, D.FEATURE_COLUMNS)
-    root = publish.output_root(spark) + "/enrich_purchases"
-    publish.write_table(run.enriched, f"{root}/enriched")
-    publish.write_table(run.features(), f"{root}/customer_features")
-    return spark.read.parquet(f"{root}/enriched")
+    return publish.publish_version(spark, {"enriched": run.enriched, "customer_features": run.features()},
+                                   publish.output_root(spark) + "/enrich_purchases")["enriched"]
 
 
 def customer_features(spark: SparkSession, base: str) -> DataFrame:
-    """The validated 17-column feature table; fails on any null."""
+    """Validate and write the 17-column feature table; on any null it fails and the earlier table stays."""
     run = _run(spark, base)
     assert_no_nulls(run.enriched, D.FEATURE_COLUMNS)
-    return run.features()
+    return _written(spark, "customer_features", run.features())
 
 
 def feature_null_check(spark: SparkSession, base: str) -> DataFrame:
@@ -225,7 +239,7 @@ def run_report_sql(spark: SparkSession, base: str) -> DataFrame:
 def table_shape(spark: SparkSession, base: str) -> DataFrame:
     """Shape of the raw export and of the cleaned table."""
     raw = _raw(spark, base)
-    return profiling.table_shape(raw, "raw").unionByName(profiling.table_shape(_run(spark, base).cleaned, "clean"))
+    return profiling.table_shape(raw, "raw").unionByName(profiling.table_shape(clean(_raw(spark, base)), "clean"))
 
 
 def null_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -233,7 +247,7 @@ def null_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def remaining_nulls(spark: SparkSession, base: str) -> DataFrame:
-    return profiling.remaining_nulls(_run(spark, base).cleaned)
+    return profiling.remaining_nulls(clean(_raw(spark, base)))
 
 
 def describe_numeric(spark: SparkSession, base: str) -> DataFrame:
@@ -383,8 +397,10 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_export_csv(spark: SparkSession, base: str) -> DataFrame:
-    """Typed purchase rows from the first delivery of every landed export file."""
-    return exports.accepted_rows(exports.parse_exports(_lines(spark, base)))
+    """Typed purchase rows from the first delivery of every landed export file; rejected lines go to a quarantine table."""
+    parsed = exports.parse_exports(_lines(spark, base))
+    return publish.publish_version(spark, {"accepted": exports.accepted_rows(parsed), "quarantine": exports.rejected_lines(parsed)},
+                                   publish.output_root(spark) + "/export_ingest")["accepted"]
 
 
 def export_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -402,8 +418,8 @@ def _upserted(spark: SparkSession, base: str) -> DataFrame:
 
 
 def upsert_export_purchases(spark: SparkSession, base: str) -> DataFrame:
-    """Purchase table after merging each customer's rows from their latest export file."""
-    return _upserted(spark, base)
+    """Write and return the purchase table after merging each customer's rows from their latest export file."""
+    return _written(spark, "merged_purchases", _upserted(spark, base))
 
 
 def enrich_after_upsert(spark: SparkSession, base: str) -> DataFrame:
@@ -411,10 +427,8 @@ def enrich_after_upsert(spark: SparkSession, base: str) -> DataFrame:
     merged = _upserted(spark, base).drop("source")
     run = enrich(merged, standardized=True)
     assert_no_nulls(run.enriched, D.FEATURE_COLUMNS)
-    root = publish.output_root(spark) + "/enrich_after_upsert"
-    publish.write_table(run.enriched, f"{root}/enriched")
-    publish.write_table(run.features(), f"{root}/customer_features")
-    return spark.read.parquet(f"{root}/enriched")
+    return publish.publish_version(spark, {"enriched": run.enriched, "customer_features": run.features()},
+                                   publish.output_root(spark) + "/enrich_after_upsert")["enriched"]
 
 
 def tier_migration_after_upsert(spark: SparkSession, base: str) -> DataFrame:

@@ -193,6 +193,31 @@ def first_pass(
     )
 
 
+def _cleaned(base: DataFrame, median: float | None, state: Column) -> DataFrame:
+    """Deduplicated rows with missing ratings filled and marked, and with state codes."""
+    rating = F.col(RATING) if median is None else F.coalesce(F.col(RATING), F.lit(median))
+    columns = [rating.alias(RATING) if c == RATING else F.col(c) for c in base.columns if c != "_copies"]
+    return base.select(*columns, F.col(RATING).isNull().cast("int").alias("review_rating_was_null"), state.alias("state_abbrev"))
+
+
+def clean(raw: DataFrame, state_codes: Mapping[str, str] = STATE_CODES) -> DataFrame:
+    """The cleaned rows alone: no features are derived, so it also works where value tiers cannot be told apart."""
+    base = cache_bounded(prepare(raw))
+    median = exact_quantiles(base, {RATING: F.col(RATING)}, {RATING: [0.5]})[RATING][0]
+    return _cleaned(base, median, lookup(F.col("location"), state_codes, "string"))
+
+
+def value_cut_points(raw: DataFrame, tier_probs: Sequence[float] = TIER_PROBS) -> tuple[int, list[float | None]]:
+    """Number of value composites and their exact quantiles, which may be equal."""
+    base = cache_bounded(prepare(raw))
+    fp = first_pass(base)
+    if not fp.n_composites:
+        return 0, [None] * len(tier_probs)
+    cuts = exact_quantiles(base, {"value": fp.composite()}, {"value": list(tier_probs)},
+                           profile={"value": (fp.n_composites, fp.composite_ndv_bound)})
+    return fp.n_composites, cuts["value"]
+
+
 def enrich(
     raw: DataFrame,
     *,
@@ -258,14 +283,7 @@ def enrich(
     if stats.unmapped_frequencies:
         log.warning("%d frequency labels could not be mapped", stats.unmapped_frequencies)
 
-    inputs = [c for c in base.columns if c != "_copies"]
-    rating_imputed = F.col(RATING) if median is None else F.coalesce(F.col(RATING), F.lit(median))
-    cleaned_cols = [rating_imputed.alias(RATING) if c == RATING else F.col(c) for c in inputs]
-    cleaned = base.select(
-        *cleaned_cols,
-        F.col(RATING).isNull().cast("int").alias("review_rating_was_null"),
-        state.alias("state_abbrev"),
-    )
+    cleaned = _cleaned(base, median, state)
 
     if n_composite and cuts[0] is not None:
         tier = value_tier(F.col("value_composite"), cuts, tier_labels)

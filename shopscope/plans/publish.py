@@ -8,13 +8,17 @@ earlier output untouched.  Writes replace earlier output of the same table
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import time
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 OUTPUT_DIR_CONF = "spark.shopscope.output.dir"
+# White space around text belongs to it.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+COMPLETE = "_COMPLETE"  # empty file in a version's folder once all its tables are written
 
 
 def output_root(spark: SparkSession) -> str:
@@ -42,7 +46,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", small: bool = Fa
     out = df.coalesce(1) if small else df
     writer = out.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True).option("escape", '"')
+        writer = writer.options(**CSV_OPTIONS)
     writer.save(path)
     reader = df.sparkSession.read.format(fmt)
     if fmt == "csv":
@@ -50,6 +54,37 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", small: bool = Fa
     return reader.load(path).count()
 
 
+def _folder(spark: SparkSession, path: str):
+    """File system and Hadoop path of a folder."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def publish_version(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write named tables below ``root`` as one new version and return them read back.
+
+    :func:`latest_version` shows the version once all its tables are complete,
+    so a run that fails leaves the tables of the run before it in place.
+    Older versions stay until someone removes them.
+    """
+    path = f"{root}/version-{time.time_ns():020d}"
+    for name, df in tables.items():
+        df.write.parquet(f"{path}/{name}")
+    files, folder = _folder(spark, f"{path}/{COMPLETE}")
+    files.create(folder, False).close()
+    return {name: spark.read.parquet(f"{path}/{name}") for name in tables}
+
+
+def latest_version(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A table as the last complete :func:`publish_version` left it; None if there is none."""
+    files, folder = _folder(spark, root)
+    if not files.exists(folder):
+        return None
+    versions = sorted((s.getPath().toString() for s in files.listStatus(folder)), reverse=True)
+    done = next((v for v in versions if files.exists(_folder(spark, f"{v}/{COMPLETE}")[1])), None)
+    return None if done is None else spark.read.parquet(f"{done}/{name}")
+
+
 def publish_bundle(spark: SparkSession, tables: Sequence[tuple[str, DataFrame, bool]], root: str, fmt: str = "parquet") -> DataFrame:
     """Write named tables under ``root`` plus a manifest of position, title and rows written.
 
@@ -67,8 +102,7 @@ def publish_bundle(spark: SparkSession, tables: Sequence[tuple[str, DataFrame, b
 def write_csv_pair(enriched: DataFrame, features: DataFrame, root: str) -> DataFrame:
     """Write both tables as CSV with a header, quoted where needed; return the feature CSV read back."""
     for name, df in (("enriched", enriched), ("customer_features", features)):
-        (df.write.mode("overwrite").option("header", True).option("escape", '"')
-         .option("quoteAll", False).csv(f"{root}/{name}"))
+        df.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{root}/{name}")
     return read_csv(enriched.sparkSession, f"{root}/customer_features", features.schema)
 
 

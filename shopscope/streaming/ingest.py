@@ -100,7 +100,7 @@ def process_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
     registry = _prior(spark, paths.registry, batch_id, _REGISTRY_SCHEMA).groupBy("file_name").agg(
         F.min("first_landed_at").alias("reg_first"),
         F.max("layout").alias("reg_layout"))
-    waiting = _latest_pending(spark, paths, batch_id)
+    waiting = _pending_before(spark, paths, batch_id)
     arrived = batch.select("file_name", "landed_at", "line_no", "line")
     rows = arrived.unionByName(waiting).persist()
     try:
@@ -142,15 +142,15 @@ def process_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
         rows.unpersist()
 
 
-def _latest_pending(spark: SparkSession, paths: IngestPaths, batch_id: int) -> DataFrame:
-    """Lines that an earlier batch left waiting for their header (its latest set)."""
-    if not _exists(spark, paths.pending):
-        return spark.createDataFrame([], _LINES_SCHEMA)
-    all_pending = spark.read.schema(_LINES_SCHEMA + ", batch bigint").parquet(paths.pending).where(F.col("batch") < batch_id)
-    last = all_pending.agg(F.max("batch")).first()[0]
-    if last is None:
+def _pending_before(spark: SparkSession, paths: IngestPaths, batch_id: int) -> DataFrame:
+    """Lines that still waited for their header after the previous batch.
+
+    Each batch lists all of them anew, so older lists hold lines that have been handled since.
+    """
+    path = f"{paths.pending}/batch={batch_id - 1}"
+    if not _exists(spark, path):
         return spark.createDataFrame([], _LINES_SCHEMA)
-    return all_pending.where(F.col("batch") == last).drop("batch")
+    return spark.read.schema(_LINES_SCHEMA).parquet(path)
 
 
 def start_export_ingest(stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:

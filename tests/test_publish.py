@@ -20,6 +20,7 @@ def run(spark):
     # Text that must survive a CSV round trip (made up for the test).
     rows[0]["item_purchased"] = 'Café "Classic", 🧢 cap'
     rows[2]["item_purchased"] = "two\nlines"
+    rows[3].update(location="Texas ", subscription_status=" Yes")
     return enrich(purchases(spark, rows))
 
 
