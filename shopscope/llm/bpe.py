@@ -12,11 +12,11 @@ mark the end of a word with a suffix, or with none.
 
 from __future__ import annotations
 
-import hashlib
+import gc
 import json
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 MAX_CACHED_WORDS = 300_000
+MAX_CACHED_PAIRS = 1 << 18  # of neighbouring tokens
+TEXTS = 300  # whose words go into one trie
 
 
 def byte_letters() -> list[str]:
@@ -48,6 +50,7 @@ class TrieEncoder:
         self.longest = max((len(t.removesuffix(end_of_word)) for t in vocabulary), default=1)
         self.never = len(pairs)
         self.sides: dict[str, tuple[list, list] | None] = {}
+        self.stays = lru_cache(MAX_CACHED_PAIRS)(self._stays)
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Apply the merges to a few symbols, lowest rank first."""
@@ -78,7 +81,7 @@ class TrieEncoder:
             self.sides[token] = sides
         return self.sides[token]
 
-    def stays(self, before: str, token: str) -> bool:
+    def _stays(self, before: str, token: str) -> bool:
         """Whether merging the characters of both tokens together gives just these two tokens.
 
         It does not if parts on both sides of the border merge before either
@@ -152,6 +155,7 @@ class TextEncoder:
         split = described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(split)
         self.encoder = TrieEncoder(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
+        self.id_bytes = {token: i.to_bytes(4, "little") for token, i in model["vocab"].items()}
         self.plain: dict[str, bool] = {}
         self.known: dict[str, tuple[int, bytes, str]] = {}
 
@@ -176,32 +180,35 @@ class TextEncoder:
             self.plain[letter] = alike and not combines and beside == [len(self.words.findall(x + lower)) for x in "a!"]
         return self.plain[letter]
 
-    def pieces(self, text: str) -> list[tuple[int, bytes, str]]:
-        """Per word or special token: number of ids, the ids as little-endian 32-bit integers, and the tokens."""
+    def text_words(self, text: str) -> list[str]:
+        """Normalized words and special tokens of a text."""
         if self.special_pattern and "<" in text and self.special_pattern.search(text):
             parts = self.special_pattern.split(text)
-        else:
-            parts = [text]
-        found: list[tuple[int, bytes, str]] = []
-        for i, part in enumerate(parts):
-            if i % 2:
-                found.append((1, np.uint32(self.special[part]).tobytes(), part))
-                continue
-            words = self.split(part)
-            self._learn(set(words))
-            found += map(self.known.__getitem__, words)
-        return found
+            return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else self.split(part))]
+        return self.split(text)
+
+    def encode(self, texts: Sequence[str]) -> Iterator[list[tuple[int, bytes, str]]]:
+        """For each text, per word: number of ids, the ids as little-endian 32-bit integers, and the tokens."""
+        for at in range(0, len(texts), TEXTS):
+            listed = [self.text_words(t) for t in texts[at:at + TEXTS]]
+            self._learn(set().union(*listed))
+            for words in listed:
+                yield [self.known[w] for w in words]
 
     def _learn(self, words: set[str]) -> None:
-        new = {w.encode() for w in words.difference(self.known)}
-        if not new:
-            return
         if len(self.known) > MAX_CACHED_WORDS:
             self.known.clear()
-            new = {w.encode() for w in words}
-        for word, tokens in self.encoder.encode(new).items():
-            ids = np.array([self.encoder.ids[t] for t in tokens], "<u4")
-            self.known[word.decode()] = (len(tokens), ids.tobytes(), " ".join(tokens))
+        new = words.difference(self.known)
+        for token in new.intersection(self.special):
+            self.known[token] = (1, self.special[token].to_bytes(4, "little"), token)
+        collects = gc.isenabled()
+        gc.disable()  # a trie is many objects and no garbage
+        try:
+            for word, tokens in self.encoder.encode({w.encode() for w in new.difference(self.special)}).items():
+                self.known[word.decode()] = (len(tokens), b"".join([self.id_bytes[t] for t in tokens]), " ".join(tokens))
+        finally:
+            if collects:
+                gc.enable()
 
 
 @lru_cache(maxsize=2)
@@ -223,8 +230,7 @@ def encode_column(text: Column, tokenizer_file: str) -> Column:
     def encoded(texts: pd.Series) -> pd.DataFrame:
         encoder = text_encoder(definition)
         ids, decoded = [], []
-        for text in texts:
-            pieces = encoder.pieces(text or "")
+        for pieces in encoder.encode([t or "" for t in texts]):
             ids.append(b"".join([p[1] for p in pieces]))
             decoded.append(" ".join([p[2] for p in pieces]))
         return pd.DataFrame({"ids": ids, "decoded": decoded}, dtype="object")

@@ -28,7 +28,7 @@ def test_random_words_and_characters():
     texts += ["".join(chr(rng.choice([rng.randrange(32, 127), rng.randrange(160, 0x600), rng.randrange(0x900, 0x3000)]))
                       for _ in range(40)) for _ in range(300)]
     for text in texts + ["İ ΑΣ e\u0301", "<|startoftext|>Don't<|endoftext|>", "'s 'S ''s"]:
-        pieces, ids = encoder.pieces(text), known.encode(text, add_special_tokens=False).ids
+        pieces, ids = next(encoder.encode([text])), known.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(b"".join(p[1] for p in pieces), "<u4").tolist() == ids
         assert " ".join(p[2] for p in pieces) == known.decode(ids, skip_special_tokens=False)
 
