@@ -1,6 +1,7 @@
 """URL filtering by pattern rules that are looked up by a rare word.
 
-A rule is a pattern in which ``*`` stands for any characters.  It is indexed by
+A rule is a pattern in which ``*`` stands for any characters; the first ``*`` of
+a site rule stays within the host.  A rule is indexed by
 the one of its literal words that the fewest URLs hold.  Each URL fetches the
 rules indexed by its own words, and only these run as regular expressions.  A
 rule without a whole word is tried on every URL.
@@ -61,9 +62,12 @@ def whole_words(pattern: str) -> set[str]:
             for w in re.findall(r"(?<=[^A-Za-z0-9])[A-Za-z0-9]+(?=[^A-Za-z0-9])", part)}
 
 
-def expression(pattern: str) -> str:
-    """The pattern as a regular expression for the whole text."""
-    return "(?s)^" + ".*".join(re.sub(r"([^A-Za-z0-9/_-])", r"\\\1", part) for part in pattern.split("*")) + "$"
+def expression(rule: Rule) -> str:
+    """The rule's pattern as a regular expression for the whole text."""
+    first, *rest = (re.sub(r"([^A-Za-z0-9/_-])", r"\\\1", part) for part in rule.pattern.split("*"))
+    if rule.site and rest:
+        first += "[^/]*" + rest.pop(0)  # a host named inside the path is not the page's host
+    return "(?s)^" + ".*".join([first, *rest]) + "$"
 
 
 def word_counts(places: DataFrame, words: Sequence[str]) -> dict[str, int]:
@@ -78,7 +82,7 @@ def rule_index(rules: Sequence[Rule], counts: Mapping[str, int]) -> tuple[list[l
     always, size = [], max(1, len(rules))
     for rule in rules:
         entry = {"word": min(sorted(whole_words(rule.pattern)), key=lambda w: counts.get(w, 0), default=""),
-                 "expression": expression(rule.pattern), "site": rule.site, "length": len(rule.name),
+                 "expression": expression(rule), "site": rule.site, "length": len(rule.name),
                  "name": rule.name, "verdict": rule.verdict}
         (buckets[crc32(entry["word"].encode()) % size] if entry["word"] else always).append(entry)
     return [buckets[i] for i in range(size)], always

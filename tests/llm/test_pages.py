@@ -13,6 +13,7 @@ URLS = [
     "http://x.com/de/a", "http://notexample.org/es/", "http://org/x", "http://example.org", "no scheme", "", None, "http://",
     "ftp://b.com?u=http://x.org/es/", "https://www.cheap-pills.example.com/en/1", "https://cheap-pills.example.org/en/1",
     "http://x.net/a/wp-login.php?x", "http://y.org/\n/es/", "http://xcheap-pills.example.com/", "a://B.COM/FR/", "http://c.com/fr/http://d.org/es/",
+    "http://x.net/go/www.example.org/es/1", "http://cheap-pills.com/go/a.org/x", "http://x.net/web/http://b.com/de/", "http://x.net/.org/",
 ]
 
 
