@@ -1,6 +1,8 @@
 """Held-out accuracy of the classifiers, and their behaviour on odd input."""
 
 import os
+import random
+import re
 import zlib
 
 import numpy as np
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from shopscope.llm.folds import fold
 from shopscope.llm.quality import STATISTICS, quality_model, statistics
 from shopscope.llm.queries import quality_scores, toxicity_scores
-from shopscope.llm.toxicity import fit_toxicity
+from shopscope.llm.toxicity import fit_toxicity, word_hashes
 from tests.conftest import data_root
 
 
@@ -36,6 +38,35 @@ def test_toxicity_of_held_out_documents(spark):
     assert ranked_right(score, label) > 0.93 and np.mean(predicted == label) > 0.97
 
 
+def made_up_model(spark):
+    """A model of texts made up for this test: 'zugron', '坏蛋' and 'river stone' occur in toxic ones only."""
+    rng, rows = random.Random(8), []
+    vocabulary = ["river", "stone", *(a + b + "n" for a in "bdfgklmprst" for b in "aeiou")]
+    signs = ["坏", "蛋", *map(chr, range(0x4E00, 0x4E40))]
+    for i in range(600):
+        text = re.sub("river( stone)+", "river", " ".join(rng.choices(vocabulary, k=30)))
+        chinese = re.sub("坏蛋+", "坏", "".join(rng.choices(signs, k=30)))
+        if i % 3 == 0:
+            text, chinese = text + rng.choice([" zugron", " river stone river stone"]), chinese + "坏蛋"
+        rows.append((i, chinese if i % 2 else text, int(i % 3 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return fit_toxicity(table, table)
+
+
+def test_toxic_words_count_wherever_and_however_often_they_stand(spark):
+    model = made_up_model(spark)
+    empty = model.compare("")
+    for text in ("zugron", "zugron " * 50, "一丁七万丈三上下" + "坏蛋", "river stone " * 5):
+        assert model.compare(text) > empty + 0.05, text
+    for text in ("zugrob", "river ban", "ban stone", "一坏丁蛋", "蛋坏"):
+        assert model.compare(text) == empty, text
+
+
+def test_words_are_told_apart_as_a_whole():
+    assert len(set(word_hashes("приветливый приветливая internationally internationalism").tolist())) == 4
+    assert len(word_hashes("天地人 ab, c1d")) == 6 and (word_hashes("Ab-ab")[0] == word_hashes(" x aB")[1])
+
+
 def test_every_document_gets_a_score(spark, docs, documents):
     labels = spark.createDataFrame([(i, k % 2, k % 2) for k, (i, _) in enumerate(documents)] + [(3, None, None)],
                                    "doc_id long, quality int, toxic int")
