@@ -16,6 +16,7 @@ from shopscope.llm.ann import nearest
 from shopscope.llm.bpe import encode_column
 from shopscope.llm.digest import digest_column, likeness_column
 from shopscope.llm.folds import HELD_OUT, fold
+from shopscope.llm.merkle import build_manifest, proof_digest, record_digest, root_from
 from shopscope.llm.neighbours import with_next
 from shopscope.llm.packing import pack
 from shopscope.llm.quality import quality_model
@@ -126,3 +127,18 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return without_repeats(docs).select(
         "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
         F.col("removed_spans").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, tried on a copy in which every second text lost its line ends.
+
+    A changed document no longer leads to the root and is not verified.
+    """
+    fields = ("doc_id", "source", "lang", "n_chars", "text")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    docs = table(spark, folder, "documents").select(*fields, record_digest(*fields).alias("digest"))
+    leaves = docs.withColumn("text", changed).select("doc_id", "source", "digest", record_digest(*fields).alias("received"))
+    proofs = build_manifest(leaves, "source", ["doc_id"]).proofs(["doc_id", "received"])
+    return proofs.select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root", proof_digest().alias("proof_sha256"),
+        root_from(F.col("received")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
