@@ -21,6 +21,7 @@ from shopscope.llm.neighbours import with_next
 from shopscope.llm.packing import pack
 from shopscope.llm.quality import quality_model
 from shopscope.llm.repeats import without_repeats
+from shopscope.llm.rules import judge_quality
 from shopscope.llm.scratch import new_path
 from shopscope.llm.simhash import near_duplicates
 from shopscope.llm.toxicity import fit_toxicity
@@ -142,3 +143,9 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
     return proofs.select(
         "doc_id", F.col("digest").alias("leaf"), "subroot", "root", proof_digest().alias("proof_sha256"),
         root_from(F.col("received")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep or drop every document by readable quality rules, learnt from part of the labels."""
+    judged = judge_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
