@@ -19,6 +19,7 @@ from shopscope.llm.folds import HELD_OUT, fold
 from shopscope.llm.merkle import build_manifest, proof_digest, record_digest, root_from
 from shopscope.llm.neighbours import with_next
 from shopscope.llm.packing import pack
+from shopscope.llm.phrases import collocations
 from shopscope.llm.quality import quality_model
 from shopscope.llm.repeats import without_repeats
 from shopscope.llm.rules import judge_quality
@@ -149,3 +150,8 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep or drop every document by readable quality rules, learnt from part of the labels."""
     judged = judge_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most."""
+    return collocations(table(spark, folder, "documents"), top=2000)
