@@ -8,6 +8,8 @@ schema-generic profilers).  Jobs that publish tables write below
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +25,17 @@ from shopscope.plans.enrich import Enrichment, cache_bounded, clean, enrich, fir
 from shopscope.plans.report_sql import VALUE_TIER_REPORT_SQL
 from shopscope.plans.report_sql import run_report_sql as _run_sql
 from shopscope.sources import exports
+from shopscope.sources.csv_io import CsvScan, scan_csv
 from shopscope.sources.tables import read_table
 
+log = logging.getLogger("shopscope.jobs")
+
 CURRENT = "shopper_purchases"
 LEGACY = "legacy_purchases"
 EXPORTS = "purchase_exports"
 
 APPROX_ACCURACY = 10_000  # rank error at most 1 / 10,000 of the rows
+REPORTED_MISFITS = 20  # kinds of values named in the log; the table has all
 DISTINCT_SKETCH_BITS = 17  # log2 of the sketch's registers
 
 
@@ -392,8 +398,20 @@ def combined_feature_null_check(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- landed exports
 
+def scan_purchase_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Typed purchase rows of the CSV files in ``path``.
+
+    Records with values that don't fit their column are reported in the log and
+    kept whole, as text, in the table ``scanned_purchases`` (see :class:`CsvScan`).
+    """
+    scan = CsvScan(_written(spark, "scanned_purchases", scan_csv(spark, path).records))
+    for fault in scan.report().orderBy(F.desc("count"), "column_name", "value").limit(REPORTED_MISFITS).collect():
+        log.warning("%d values %r don't fit column %s (%s)", fault["count"], fault["value"], fault["column_name"], fault["data_type"])
+    return scan.rows
+
+
 def _lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, EXPORTS)
+    return read_table(spark, base, EXPORTS, exports.LINE_SCHEMA)
 
 
 def ingest_export_csv(spark: SparkSession, base: str) -> DataFrame:

@@ -12,6 +12,7 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one Parquet table of a dataset folder."""
-    return spark.read.parquet(table_path(base, name))
+def read_table(spark: SparkSession, base: str, name: str, schema: str | None = None) -> DataFrame:
+    """Read one Parquet table of a dataset folder, with a declared schema if one is given."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(base, name))

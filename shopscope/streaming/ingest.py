@@ -27,18 +27,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shopscope.defaults import PURCHASE_COLUMNS
-from shopscope.sources.exports import accepted_rows, classify_lines, export_day, header_layout, rejected_lines
+from shopscope.sources.exports import LINE_SCHEMA, accepted_rows, classify_lines, export_day, header_layout, rejected_lines
+
+LINE_COLUMNS = ("file_name", "landed_at", "line_no", "line")
 
-LINE_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("landed_at", T.TimestampType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("line", T.StringType()),
-])
 
 @dataclass(frozen=True)
 class IngestPaths:
@@ -91,7 +86,6 @@ def _write(df: DataFrame, path: str, batch_id: int) -> None:
 
 _REGISTRY_SCHEMA = "file_name string, first_landed_at timestamp, layout " + \
     "struct<width:int, complete:boolean, positions:array<int>>"
-_LINES_SCHEMA = "file_name string, landed_at timestamp, line_no bigint, line string"
 
 
 def process_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
@@ -118,8 +112,8 @@ def process_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
             F.col("reg_layout").isNull().alias("no_header_yet"),
         )
         lines = rows.join(files, "file_name").where(F.col("landed_at") == F.col("first_landed_at"))
-        ready = lines.where(F.col("layout").isNotNull()).select(*LINE_SCHEMA.fieldNames(), F.col("layout").alias("_layout"))
-        still = lines.where(F.col("layout").isNull()).select(*LINE_SCHEMA.fieldNames())
+        ready = lines.where(F.col("layout").isNotNull()).select(*LINE_COLUMNS, F.col("layout").alias("_layout"))
+        still = lines.where(F.col("layout").isNull()).select(*LINE_COLUMNS)
         parsed = classify_lines(ready).persist()
         try:
             _write(accepted_rows(parsed), paths.accepted, batch_id)
@@ -149,8 +143,8 @@ def _pending_before(spark: SparkSession, paths: IngestPaths, batch_id: int) -> D
     """
     path = f"{paths.pending}/batch={batch_id - 1}"
     if not _exists(spark, path):
-        return spark.createDataFrame([], _LINES_SCHEMA)
-    return spark.read.schema(_LINES_SCHEMA).parquet(path)
+        return spark.createDataFrame([], LINE_SCHEMA)
+    return spark.read.schema(LINE_SCHEMA).parquet(path)
 
 
 def start_export_ingest(stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
@@ -160,7 +154,7 @@ def start_export_ingest(stream: DataFrame, root: str, available_now: bool = True
     ``root`` resumes after the last completed batch.
     """
     paths = IngestPaths(root)
-    writer = (stream.select(*LINE_SCHEMA.fieldNames()).writeStream
+    writer = (stream.select(*LINE_COLUMNS).writeStream
               .foreachBatch(lambda df, bid: process_batch(df, bid, paths))
               .option("checkpointLocation", paths.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
