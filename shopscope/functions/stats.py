@@ -2,24 +2,17 @@
 
 Exact quantiles
 ---------------
-Spark's exact ``percentile`` aggregate merges a map of every distinct value
-into a single task, which is fine for a rating with a few dozen values and
-fatal for a continuous column over billions of rows.  :func:`exact_quantiles`
-therefore picks a strategy per column from a cheap HyperLogLog estimate of
-its distinct count:
-
-* **histogram** (few distinct values): count rows per distinct value with a
-  partial/final hash aggregate, then run a cumulative sum over the histogram
-  partitioned by column.  Only ``distinct values`` rows reach the window, a
-  bound checked before the plan is chosen.
-* **bracket** (many distinct values): ``percentile_approx`` gives a narrow
-  value interval that must contain the wanted rank; one aggregate counts the
-  rows below and inside it (which proves or disproves the bracket), and the
-  histogram method then runs on the rows inside the bracket only.  A bracket
-  that is still too wide is narrowed again on its own rows.
-
-Both return exact order statistics, so the result does not depend on
-partitioning.  Quantiles interpolate linearly at position ``p * (n - 1)`` of
+A quantile is the value at a rank, and :func:`exact_quantiles` finds it by
+counting: the range of a column's values is divided into buckets of equal width,
+one aggregate counts the rows of each bucket, and the search goes on in the one
+bucket that holds the rank, between its smallest and its largest value.  It ends
+when a bucket holds a single value, however often that value occurs.  Most columns
+take one to three passes; every pass serves all columns at once.
+
+Each pass groups at most a thousand buckets per wanted rank, and rows are counted
+inside their tasks before the shuffle.  Neither the number of distinct values nor
+a value that most rows share changes the method, and the result does not depend
+on partitioning.  Quantiles interpolate linearly at position ``p * (n - 1)`` of
 the sorted non-null values.
 """
 
@@ -29,16 +22,10 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of distinct values (per column) that the histogram method
-# sends through one window partition.
-MAX_HISTOGRAM_VALUES = 2_000_000
-# Accuracy of the approximate quantile sketch used to find brackets.
-BRACKET_ACCURACY = 100_000
-# Relative standard deviation of the distinct-count estimate.
-NDV_RSD = 0.05
+BUCKETS = 1000
 
 
 def nan_to_null(c: Column) -> Column:
@@ -47,172 +34,77 @@ def nan_to_null(c: Column) -> Column:
 
 
 @dataclass(frozen=True)
-class _Target:
-    key: str
-    rank: int  # 0-based rank in the ascending order of non-null values
+class _Span:
+    """Values of a column from ``low`` to ``high``, with ``before`` values below them."""
 
+    column: str
+    low: float
+    high: float
+    before: int
 
-def _long_values(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """One (k, v) row per non-null value of every column: a single scan."""
-    wide = df.select(*[c.cast("double").alias(f"_q{i}") for i, c in enumerate(columns.values())])
-    long = wide.unpivot([], [f"_q{i}" for i in range(len(columns))], "_k", "v")
-    names = F.create_map(*[x for i, k in enumerate(columns) for x in (F.lit(f"_q{i}"), F.lit(k))])
-    return long.where(F.col("v").isNotNull()).select(F.element_at(names, F.col("_k")).alias("k"), "v")
 
+def _bucket(value: Column, span: _Span) -> Column:
+    """Bucket of a value within a span; the smallest value has one of its own, so every pass narrows the search.
 
-def _select_by_histogram(long: DataFrame, targets: Sequence[_Target], offsets: Mapping[_Target, int]) -> dict[_Target, float]:
-    """Exact value at each target rank, from a per-key histogram of ``long``.
-
-    ``offsets[t]`` is the number of rows of key ``t.key`` below the rows in
-    ``long`` (non-zero when ``long`` holds a bracket only).
+    Where positive values lie magnitudes apart, buckets have equal ratios instead of equal widths.
     """
-    if not targets:
-        return {}
-    hist = long.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("k").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("cum", F.sum("n").over(w))
-    cond = F.lit(False)
-    for t in targets:
-        r = t.rank - offsets.get(t, 0)
-        cond = cond | ((F.col("k") == t.key) & (F.col("cum") - F.col("n") <= r) & (F.col("cum") > r))
-    rows = hist.where(cond).select("k", "v", "cum", "n").collect()
-    out: dict[_Target, float] = {}
-    for t in targets:
-        r = t.rank - offsets.get(t, 0)
-        for row in rows:
-            if row["k"] == t.key and row["cum"] - row["n"] <= r < row["cum"]:
-                out[t] = row["v"]
-    return out
-
-
-def _select_by_bracket(long: DataFrame, targets: Sequence[_Target], totals: Mapping[str, int]) -> dict[_Target, float]:
-    """Exact values at target ranks of high-cardinality keys, via narrow brackets."""
-    result: dict[_Target, float] = {}
-    pending = list(targets)
-    data = long
-    offsets = {t: 0 for t in targets}
-    sizes = {t: totals[t.key] for t in targets}
-    lows: dict[_Target, float | None] = {t: None for t in targets}
-    highs: dict[_Target, float | None] = {t: None for t in targets}
-    for _ in range(6):
-        if not pending:
-            break
-        # Approximate bracket ends around each target rank, within the
-        # current bracket of its key.
-        eps = 4.0 / BRACKET_ACCURACY
-        probs: list[float] = []
-        for t in pending:
-            size = sizes[t]
-            rel = (t.rank - offsets[t]) / max(size, 1)
-            probs += [max(0.0, rel - eps), min(1.0, rel + 1.0 / max(size, 1) + eps)]
-        inside = [_within(t, lows[t], highs[t]) for t in pending]
-        aggs = []
-        for i, t in enumerate(pending):
-            v = F.when(inside[i], F.col("v"))
-            aggs.append(F.percentile_approx(v, F.array(*[F.lit(p) for p in probs[2 * i:2 * i + 2]]), BRACKET_ACCURACY).alias(f"b{i}"))
-        ends = data.agg(*aggs).first()
-        new_lo = {t: ends[f"b{i}"][0] for i, t in enumerate(pending)}
-        new_hi = {t: ends[f"b{i}"][1] for i, t in enumerate(pending)}
-        # Count rows below and inside each proposed bracket.
-        counts = []
-        for i, t in enumerate(pending):
-            in_key = F.col("k") == t.key
-            counts.append(F.count_if(in_key & (F.col("v") < F.lit(new_lo[t]))).alias(f"below{i}"))
-            counts.append(F.count_if(in_key & F.col("v").between(F.lit(new_lo[t]), F.lit(new_hi[t]))).alias(f"in{i}"))
-        c = data.agg(*counts).first()
-        still = []
-        for i, t in enumerate(pending):
-            below, within = c[f"below{i}"], c[f"in{i}"]
-            if below <= t.rank < below + within:
-                lows[t], highs[t] = new_lo[t], new_hi[t]
-                offsets[t], sizes[t] = below, within
-            if sizes[t] > MAX_HISTOGRAM_VALUES:
-                still.append(t)
-        done = [t for t in pending if t not in still]
-        if done:
-            # One histogram per target over its own bracket, keyed by target.
-            tags = {t: _Target(f"{t.key}#{t.rank}", t.rank) for t in done}
-            parts = [data.where(_within(t, lows[t], highs[t])).select(F.lit(tags[t].key).alias("k"), "v") for t in done]
-            sub = parts[0]
-            for part in parts[1:]:
-                sub = sub.unionByName(part)
-            found = _select_by_histogram(sub, list(tags.values()), {tags[t]: offsets[t] for t in done})
-            result.update({t: found[tags[t]] for t in done})
-        pending = still
-    if pending:
-        # The sketch failed to narrow these ranks; fall back to the whole key.
-        result.update(_select_by_histogram(long, pending, {}))
-    return result
-
-
-def _within(t: _Target, lo: float | None, hi: float | None) -> Column:
-    cond = F.col("k") == t.key
-    if lo is not None:
-        cond = cond & (F.col("v") >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (F.col("v") <= F.lit(hi))
-    return cond
-
-
-def column_profile(df: DataFrame, columns: Mapping[str, Column]) -> dict[str, tuple[int, int]]:
-    """Non-null count and estimated distinct count of each column, in one pass."""
-    aggs = []
-    for i, c in enumerate(columns.values()):
-        aggs += [F.count(c).alias(f"n{i}"), F.approx_count_distinct(c, NDV_RSD).alias(f"d{i}")]
-    row = df.agg(*aggs).first()
-    return {k: (row[f"n{i}"], row[f"d{i}"]) for i, k in enumerate(columns)}
+    low, high = F.lit(span.low), F.lit(span.high)
+    place = (value - low) / (high - low)
+    if 0 < span.low < span.high / BUCKETS < math.inf:
+        place = (F.ln(value) - math.log(span.low)) / (math.log(span.high) - math.log(span.low))
+    return F.when(value == low, -1).when(value == high, BUCKETS).otherwise(F.floor(place * BUCKETS)).cast("long")
+
+
+def _narrowed(df: DataFrame, columns: Mapping[str, Column], wanted: Mapping[tuple[str, int], _Span]) -> dict[tuple[str, int], _Span]:
+    """The bucket that holds each wanted rank, as a new span; one pass over ``df`` for all of them."""
+    spans = sorted(set(wanted.values()), key=lambda s: (s.column, s.before))
+    inside = [F.when(columns[s.column].between(s.low, s.high),
+                     F.struct(F.lit(i).alias("span"), _bucket(columns[s.column], s).alias("bucket"), columns[s.column].alias("value")))
+              for i, s in enumerate(spans)]
+    counts = df.select(F.explode(F.array(*inside)).alias("v")).where("v IS NOT NULL").groupBy("v.span", "v.bucket").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("v.value").alias("low"), F.max("v.value").alias("high")).orderBy("span", "bucket").collect()
+    found, before, last = {}, 0, None
+    for row in counts:
+        span = spans[row["span"]]
+        before = span.before if row["span"] != last else before
+        last = row["span"]
+        for key, own in wanted.items():
+            if own == span and before <= key[1] < before + row["rows"]:
+                found[key] = _Span(span.column, row["low"], row["high"], before)
+        before += row["rows"]
+    return found
 
 
 def exact_quantiles(
     df: DataFrame,
     columns: Mapping[str, Column],
     probs: Mapping[str, Sequence[float]],
-    profile: Mapping[str, tuple[int, int]] | None = None,
+    profile: Mapping[str, tuple[int, float | None, float | None]] | None = None,
 ) -> dict[str, list[float | None]]:
     """Exact, linearly interpolated quantiles of several columns at once.
 
     ``columns`` maps a name to a numeric column expression over ``df``;
     ``probs`` maps the same names to the wanted probabilities.  ``profile``
-    may carry ``(non-null count, distinct-count estimate)`` per name when the
+    may carry ``(non-null count, lower bound, upper bound)`` per name when the
     caller has it already; otherwise one aggregate computes it.  NaN counts as
     missing.  A column with no values gives ``None`` for every probability.
     """
     cols = {k: nan_to_null(c.cast("double")) for k, c in columns.items()}
     if profile is None:
-        profile = column_profile(df, cols)
-    targets: dict[str, list[tuple[_Target, _Target, float]]] = {}
-    for k in cols:
-        n = profile[k][0]
-        targets[k] = []
-        if n == 0:
-            continue
-        for p in probs[k]:
-            h = p * (n - 1)
-            lo = int(math.floor(h))
-            hi = min(lo + 1, n - 1)
-            targets[k].append((_Target(k, lo), _Target(k, hi), h - lo))
-    small = [k for k in cols if profile[k][0] > 0 and profile[k][1] * (1 + 5 * NDV_RSD) <= MAX_HISTOGRAM_VALUES]
-    large = [k for k in cols if profile[k][0] > 0 and k not in small]
-    values: dict[_Target, float] = {}
-    if small:
-        long = _long_values(df, {k: cols[k] for k in small})
-        wanted = sorted({t for k in small for a, b, _ in targets[k] for t in (a, b)}, key=lambda t: (t.key, t.rank))
-        values.update(_select_by_histogram(long, wanted, {}))
-    if large:
-        long = _long_values(df, {k: cols[k] for k in large})
-        wanted = sorted({t for k in large for a, b, _ in targets[k] for t in (a, b)}, key=lambda t: (t.key, t.rank))
-        values.update(_select_by_bracket(long, wanted, {k: profile[k][0] for k in large}))
-    out: dict[str, list[float | None]] = {}
-    for k in cols:
-        if profile[k][0] == 0:
-            out[k] = [None for _ in probs[k]]
-            continue
-        res = []
-        for a, b, frac in targets[k]:
-            va, vb = values[a], values[b]
-            res.append(va + frac * (vb - va) if frac else va)
-        out[k] = res
-    return out
+        row = df.agg(*[f(c).alias(f"{name}{i}") for i, c in enumerate(cols.values())
+                       for name, f in (("n", F.count), ("low", F.min), ("high", F.max))]).first()
+        profile = {k: (row[f"n{i}"], row[f"low{i}"], row[f"high{i}"]) for i, k in enumerate(cols)}
+    places = {k: [p * (profile[k][0] - 1) for p in probs[k]] for k in cols if profile[k][0]}
+    ranks = {(k, min(int(at) + up, profile[k][0] - 1)) for k, found in places.items() for at in found for up in (0, 1)}
+    spans = {key: _Span(key[0], float(profile[key[0]][1]), float(profile[key[0]][2]), 0) for key in ranks}
+    while wanted := {key: span for key, span in spans.items() if span.low < span.high}:
+        spans |= _narrowed(df, cols, wanted)
+
+    def quantile(k: str, at: float) -> float:
+        low, high = (spans[k, min(int(at) + up, profile[k][0] - 1)].low for up in (0, 1))
+        return low + (at - int(at)) * (high - low) if at > int(at) else low
+
+    return {k: [quantile(k, at) for at in places[k]] if k in places else [None for _ in probs[k]] for k in cols}
 
 
 def pearson(x: Column, y: Column) -> Column:

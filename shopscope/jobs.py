@@ -70,11 +70,10 @@ def duplicate_count(spark: SparkSession, base: str) -> DataFrame:
 
 def imputation_report(spark: SparkSession, base: str) -> DataFrame:
     """Ratings missing after deduplication and the exact median used to fill them."""
-    rows = prepare(_raw(spark, base))
+    rows = cache_bounded(prepare(_raw(spark, base)))
     rating = F.col("review_rating")
-    r = rows.agg(F.count_if(rating.isNull()).alias("imputed"), F.count(rating).alias("n"),
-                 F.approx_count_distinct(rating).alias("d")).first()
-    median = exact_quantiles(rows, {"r": rating}, {"r": [0.5]}, profile={"r": (r["n"], r["d"])})["r"][0]
+    r = rows.agg(F.count_if(rating.isNull()).alias("imputed"), F.count(rating), F.min(rating), F.max(rating)).first()
+    median = exact_quantiles(rows, {"r": rating}, {"r": [0.5]}, profile={"r": r[1:]})["r"][0]
     return spark.createDataFrame([(r["imputed"], median)], "imputed_rows bigint, median_used double")
 
 
@@ -304,6 +303,12 @@ def loyalty_winner(spark: SparkSession, base: str) -> DataFrame:
     return analysis.loyalty_winner(_enriched(spark, base))
 
 
+def loyalty_score_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Distribution of both loyalty scores, rounded for side-by-side reading."""
+    scores = ["loyalty_score_value", "loyalty_score_behavior"]
+    return profiling.describe_numeric(_enriched(spark, base), scores, digits=4).withColumnRenamed("column_name", "score_name")
+
+
 def segment_distribution(spark: SparkSession, base: str) -> DataFrame:
     return analysis.segment_distribution(_enriched(spark, base))
 

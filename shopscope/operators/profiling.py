@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopscope.functions.rounding import round_half_even
-from shopscope.functions.stats import NDV_RSD, exact_quantiles, nan_to_null
+from shopscope.functions.stats import exact_quantiles, nan_to_null
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -90,8 +90,8 @@ _DESCRIBE_SCHEMA = (
 def numeric_summary(df: DataFrame, columns: Sequence[str]) -> list[tuple]:
     """count, mean, sample std, min, quartiles and max of each column, as tuples.
 
-    One aggregate computes the moments and distinct estimates; one more job
-    (see :func:`exact_quantiles`) computes the exact quartiles of all columns.
+    One aggregate computes the moments and ranges; a few more passes (see
+    :func:`exact_quantiles`) compute the exact quartiles of all columns.
     """
     if not columns:
         return []
@@ -100,10 +100,9 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> list[tuple]:
     for i, c in enumerate(columns):
         v = vals[c]
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
-                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
-                 F.approx_count_distinct(v, NDV_RSD).alias(f"d{i}")]
+                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
     r = df.agg(*aggs).first()
-    profile = {c: (r[f"n{i}"], r[f"d{i}"]) for i, c in enumerate(columns)}
+    profile = {c: (r[f"n{i}"], r[f"lo{i}"], r[f"hi{i}"]) for i, c in enumerate(columns)}
     q = exact_quantiles(df, vals, {c: [0.25, 0.5, 0.75] for c in columns}, profile=profile)
     out = []
     for i, c in enumerate(columns):
@@ -113,10 +112,17 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> list[tuple]:
     return out
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Numeric description of every numeric column (or of ``columns``), unrounded."""
+def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None, digits: int | None = None) -> DataFrame:
+    """Numeric description of every numeric column (or of ``columns``).
+
+    Statistics are rounded to ``digits`` places, ties to the even neighbour, or
+    left unrounded if that is None.
+    """
     columns = numeric_columns(df) if columns is None else list(columns)
-    return _rows(df.sparkSession, numeric_summary(df, columns), _DESCRIBE_SCHEMA)
+    found = _rows(df.sparkSession, numeric_summary(df, columns), _DESCRIBE_SCHEMA)
+    if digits is None:
+        return found
+    return found.select("column_name", "count", *[round_half_even(c, digits).alias(c) for c in found.columns[2:]])
 
 
 def _long_strings(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -8,9 +8,9 @@ Plan
    persisted because both statistics passes and the final projection read it.
 3. **Statistics pass 1**, one global aggregate with map-side partials: row
    counts, null ratings, min and max of amount, annual frequency, previous
-   purchases and rating, distinct-count estimates, unmapped-label counts.
-4. **Statistics pass 2**: the exact rating median and the exact 0.33 / 0.66
-   quantiles of the value composite, in one job (see
+   purchases and rating, unmapped-label counts.
+4. **Exact quantiles**: the rating median and the 0.33 / 0.66 quantiles of the
+   value composite, together in a few counting passes (see
    :func:`shopscope.functions.stats.exact_quantiles`).
 5. One projection computes all 18 derived columns, with the statistics as
    literals.
@@ -38,7 +38,7 @@ from shopscope.defaults import (
     TIER_PROBS,
 )
 from shopscope.functions.lookups import lookup
-from shopscope.functions.stats import NDV_RSD, exact_quantiles
+from shopscope.functions.stats import exact_quantiles
 from shopscope.operators.cleaning import standardize, with_copy_counts
 from shopscope.operators.features import (
     annual_frequency,
@@ -135,7 +135,6 @@ class FirstPass:
     frequency: Column
     state: Column
     ranges: dict[str, tuple[object, object]]
-    ndv: dict[str, int]
 
     def normalized(self, name: str, col: Column) -> Column:
         return normalize(col, *self.ranges[name])
@@ -152,11 +151,9 @@ class FirstPass:
         degenerate = any(lo is None or lo == hi for lo, hi in (self.ranges[k] for k in (AMOUNT, FREQUENCY, PREVIOUS)))
         return 0 if degenerate else int(self.row["n_composite"])
 
-    @property
-    def composite_ndv_bound(self) -> int:
-        # Distinct composites cannot exceed distinct (amount, frequency, previous) triples.
-        margin = 1 + 5 * NDV_RSD
-        return int(self.ndv[AMOUNT] * self.ndv[FREQUENCY] * self.ndv[PREVIOUS] * margin ** 3)
+    def profile(self) -> dict[str, tuple[int, float | None, float | None]]:
+        """Counts and bounds of the ratings and of the composites, which lie between 0 and 1."""
+        return {RATING: (self.row["n0"], *self.ranges[RATING]), "value_composite": (self.n_composites, 0.0, 1.0)}
 
 
 def first_pass(
@@ -164,7 +161,7 @@ def first_pass(
     state_codes: Mapping[str, str] = STATE_CODES,
     frequency_map: Mapping[str, int] = ANNUAL_PURCHASES,
 ) -> FirstPass:
-    """One global aggregate: counts, ranges, distinct estimates and unmapped labels."""
+    """One global aggregate: counts, ranges and unmapped labels."""
     freq = annual_frequency(FREQUENCY, frequency_map)
     state = lookup(F.col("location"), state_codes, "string")
     measured = {RATING: F.col(RATING), AMOUNT: F.col(AMOUNT), FREQUENCY: freq, PREVIOUS: F.col(PREVIOUS)}
@@ -181,7 +178,6 @@ def first_pass(
             F.min(c).alias(f"min{i}"),
             F.max(c).alias(f"max{i}"),
             F.count(c).alias(f"n{i}"),
-            F.approx_count_distinct(c, NDV_RSD).alias(f"d{i}"),
         ]
     s = base.agg(*aggs).first()
     return FirstPass(
@@ -189,7 +185,6 @@ def first_pass(
         frequency=freq,
         state=state,
         ranges={k: (s[f"min{i}"], s[f"max{i}"]) for i, k in enumerate(measured)},
-        ndv={k: s[f"d{i}"] for i, k in enumerate(measured)},
     )
 
 
@@ -213,9 +208,8 @@ def value_cut_points(raw: DataFrame, tier_probs: Sequence[float] = TIER_PROBS) -
     fp = first_pass(base)
     if not fp.n_composites:
         return 0, [None] * len(tier_probs)
-    cuts = exact_quantiles(base, {"value": fp.composite()}, {"value": list(tier_probs)},
-                           profile={"value": (fp.n_composites, fp.composite_ndv_bound)})
-    return fp.n_composites, cuts["value"]
+    cuts = exact_quantiles(base, {"value_composite": fp.composite()}, {"value_composite": list(tier_probs)}, profile=fp.profile())
+    return fp.n_composites, cuts["value_composite"]
 
 
 def enrich(
@@ -250,7 +244,7 @@ def enrich(
         base = cache_bounded(base)
         persisted.append(base)
     fp = first_pass(base, state_codes, frequency_map)
-    s, ranges, ndv, freq, state = fp.row, fp.ranges, fp.ndv, fp.frequency, fp.state
+    s, ranges, freq, state = fp.row, fp.ranges, fp.frequency, fp.state
     spend_score = fp.normalized(AMOUNT, F.col(AMOUNT))
     frequency_score = fp.normalized(FREQUENCY, freq)
     tenure_score = fp.normalized(PREVIOUS, F.col(PREVIOUS))
@@ -260,7 +254,7 @@ def enrich(
         base,
         {RATING: F.col(RATING), "value_composite": composite},
         {RATING: [0.5], "value_composite": list(tier_probs)},
-        profile={RATING: (s["n0"], ndv[RATING]), "value_composite": (n_composite, fp.composite_ndv_bound)},
+        profile=fp.profile(),
     )
     median = q[RATING][0]
     cuts = tuple(q["value_composite"])

@@ -1,4 +1,4 @@
-"""Exact quantiles against a brute-force sort, on both strategies."""
+"""Exact quantiles against a brute-force sort, whatever the number of buckets."""
 
 import numpy as np
 import pytest
@@ -14,7 +14,7 @@ def brute(values, p):
     h = p * (len(v) - 1)
     lo = int(np.floor(h))
     hi = min(lo + 1, len(v) - 1)
-    return v[lo] + (h - lo) * (v[hi] - v[lo])
+    return v[lo] + (h - lo) * (v[hi] - v[lo]) if h > lo else v[lo]
 
 
 @pytest.fixture(scope="module")
@@ -28,16 +28,32 @@ def table(spark):
     return spark.createDataFrame(rows, "c double, f double").repartition(7), rows
 
 
-@pytest.mark.parametrize("limit", [stats.MAX_HISTOGRAM_VALUES, 50])
-def test_exact_quantiles(table, limit, monkeypatch):
-    monkeypatch.setattr(stats, "MAX_HISTOGRAM_VALUES", limit)
-    df, rows = table
+def check(df, rows):
     probs = [0.0, 0.001, 0.25, 0.33, 0.5, 0.66, 0.999, 1.0]
-    got = stats.exact_quantiles(df, {"c": F.col("c"), "f": F.col("f")}, {"c": probs, "f": probs})
-    for k, idx in (("c", 0), ("f", 1)):
-        col = [r[idx] for r in rows]
-        for p, g in zip(probs, got[k]):
-            assert g == pytest.approx(brute(col, p), abs=1e-12), (k, p)
+    got = stats.exact_quantiles(df, {c: F.col(c) for c in df.columns}, {c: probs for c in df.columns})
+    for i, c in enumerate(df.columns):
+        assert got[c] == [pytest.approx(brute([r[i] for r in rows], p), abs=1e-12) for p in probs], c
+
+
+@pytest.mark.parametrize("buckets", [stats.BUCKETS, 2])
+def test_exact_quantiles(table, buckets, monkeypatch):
+    monkeypatch.setattr(stats, "BUCKETS", buckets)
+    check(*table)
+
+
+def test_far_outliers_and_a_value_that_most_rows_share(spark):
+    shared = [0.25] * 1200 + [i / 799 for i in range(800)]
+    spread = [10.0 ** (i % 600 - 300) for i in range(1997)] + [-5.0, 1e308, float("inf")]
+    check(spark.createDataFrame(list(zip(shared, spread)), "shared double, spread double").repartition(5), list(zip(shared, spread)))
+
+
+def test_most_rows_equal_among_a_million_others(spark):
+    """Three million rows in eight partitions, 60% of them equal: no task may get more than counts."""
+    df = spark.range(0, 3_000_000, 1, 8).select(F.when(F.col("id") % 5 < 3, 0.5).otherwise(F.col("id") / 3_000_000).alias("x"))
+    got = stats.exact_quantiles(df, {"x": F.col("x")}, {"x": [0.1, 0.5, 0.9]})["x"]
+    values = np.arange(3_000_000)
+    values = np.where(values % 5 < 3, 0.5, values / 3_000_000)
+    assert got == pytest.approx(np.quantile(values, [0.1, 0.5, 0.9]).tolist(), abs=1e-15)
 
 
 def test_empty_column(spark):
