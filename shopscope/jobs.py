@@ -219,18 +219,11 @@ def analysis_bundle(spark: SparkSession, base: str) -> DataFrame:
 
 
 def segment_reports_bundle(spark: SparkSession, base: str) -> DataFrame:
-    """Publish the six business reports over one enrichment, with a manifest."""
+    """Publish the six business reports with a manifest; one pass over the enriched rows serves them all."""
     run = _run(spark, base)
     assert_no_nulls(run.enriched, D.FEATURE_COLUMNS)
-    e = run.enriched
-    tables = [
-        ("Q1 Value Tier Separation", reports.value_tier_report(e), True),
-        ("Q2 Promo vs Organic", reports.buyer_type_report(e), True),
-        ("Q3 Geographic Signal", reports.geo_opportunity_report(e), True),
-        ("Q4 Category Affinity", reports.category_role_report(e), True),
-        ("Q5 Ideal Customer Profile", reports.segment_profile_report(e), True),
-        ("Bonus Promo Sunset Target", reports.promo_sunset_report(e), True),
-    ]
+    groups = _written(spark, "segment_report_groups", reports.business_report_groups(run.enriched))
+    tables = [(title, report, True) for title, report in reports.reports_from_groups(groups).items()]
     return publish.publish_bundle(spark, tables, publish.output_root(spark) + "/segment_reports")
 
 

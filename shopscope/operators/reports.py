@@ -9,12 +9,16 @@ limit always picks the same groups.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopscope import defaults as D
 from shopscope.functions.rounding import round_half_up as r_up
 
+
 def _rows() -> Column:
     return F.count(F.lit(1))
 
@@ -45,87 +49,146 @@ def _aggs(*names: str) -> list[Column]:
     return [MEASURES[n]().alias(n) for n in names]
 
 
+@dataclass(frozen=True)
+class GroupedReport:
+    """A report made of one aggregate: the group's columns, its measures, and what is done with the few grouped rows."""
+
+    keys: Mapping[str, Column]
+    measures: Mapping[str, Column]
+    finish: Callable[[DataFrame], DataFrame]
+
+    def of(self, df: DataFrame) -> DataFrame:
+        groups = df.groupBy(*[key.alias(name) for name, key in self.keys.items()])
+        return self.finish(groups.agg(*[m.alias(name) for name, m in self.measures.items()]))
+
+
+def _measures(count: str, *names: str, **others: Column) -> dict[str, Column]:
+    found = {n: MEASURES[n]() if n in MEASURES else others[n] for n in names}
+    return {count: _rows().cast("bigint"), **found}
+
+
+def _sorted_by(measure: str, *keys: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda g: g.orderBy(F.col(measure).desc_nulls_last(), *[F.col(k).asc_nulls_last() for k in keys])
+
+
+def _value_tiers() -> GroupedReport:
+    return GroupedReport({"value_tier": F.col("value_tier")}, _measures(
+        "customer_count", "avg_spend", "avg_prev_purchases", "avg_annual_freq", "avg_clv_proxy", "avg_rating", "subscribers",
+        "promo_pct", "avg_loyalty_value_score", "avg_loyalty_behavior_score"), _sorted_by("avg_clv_proxy", "value_tier"))
+
+
 def value_tier_report(df: DataFrame) -> DataFrame:
     """Spend, frequency, value, rating, subscription, promo use and loyalty per value tier."""
-    return df.groupBy("value_tier").agg(
-        _rows().cast("bigint").alias("customer_count"),
-        *_aggs("avg_spend", "avg_prev_purchases", "avg_annual_freq", "avg_clv_proxy", "avg_rating",
-               "subscribers", "promo_pct", "avg_loyalty_value_score", "avg_loyalty_behavior_score"),
-    ).orderBy(F.col("avg_clv_proxy").desc_nulls_last(), F.col("value_tier").asc_nulls_last())
+    return _value_tiers().of(df)
+
+
+def _buyer_types() -> GroupedReport:
+    buyer = F.when(F.col("is_promo_dependent") == 1, "Promo-Dependent").otherwise("Organic")
+    return GroupedReport({"buyer_type": buyer}, _measures(
+        "customer_count", "avg_spend", "avg_prev_purchases", "avg_clv_proxy", "avg_rating", "avg_annual_freq", "subscribers",
+        "avg_loyalty_value_score", "avg_loyalty_behavior_score"), _sorted_by("avg_clv_proxy", "buyer_type"))
 
 
 def buyer_type_report(df: DataFrame) -> DataFrame:
     """The same measures for promo-dependent against organic buyers."""
-    buyer = F.when(F.col("is_promo_dependent") == 1, "Promo-Dependent").otherwise("Organic")
-    return df.groupBy(buyer.alias("buyer_type")).agg(
-        _rows().cast("bigint").alias("customer_count"),
-        *_aggs("avg_spend", "avg_prev_purchases", "avg_clv_proxy", "avg_rating", "avg_annual_freq",
-               "subscribers", "avg_loyalty_value_score", "avg_loyalty_behavior_score"),
-    ).orderBy(F.col("avg_clv_proxy").desc_nulls_last(), F.col("buyer_type").asc_nulls_last())
+    return _buyer_types().of(df)
 
 
-def geo_opportunity_report(df: DataFrame, min_rows: int = D.GEO_MIN_ROWS, k: int = D.GEO_TOP_K) -> DataFrame:
-    """Locations with at least ``min_rows`` rows, classified, top ``k`` by mean CLV."""
-    g = df.groupBy(F.col("location").alias("state")).agg(
-        _rows().cast("bigint").alias("customers"),
-        *_aggs("avg_spend", "avg_clv_proxy", "avg_rating", "promo_rate_pct",
-               "avg_loyalty_value_score", "avg_loyalty_behavior_score"),
-    ).where(F.col("customers") >= min_rows)
+def _states(min_rows: int = D.GEO_MIN_ROWS, k: int = D.GEO_TOP_K) -> GroupedReport:
     spend, promo = F.col("avg_spend"), F.col("promo_rate_pct")
     label = (F.when((spend > D.GEO_HIGH_SPEND) & (promo < D.GEO_HIGH_PROMO), "High Opportunity")
              .when((spend > D.GEO_MODERATE_SPEND) & (promo < D.GEO_MODERATE_PROMO), "Moderate Opportunity")
              .otherwise("Discount Dependent"))
-    return g.select("*", label.alias("geo_classification")).orderBy(
-        F.col("avg_clv_proxy").desc_nulls_last(), F.col("state").asc_nulls_last()).limit(k)
+    return GroupedReport({"state": F.col("location")}, _measures(
+        "customers", "avg_spend", "avg_clv_proxy", "avg_rating", "promo_rate_pct", "avg_loyalty_value_score",
+        "avg_loyalty_behavior_score"), lambda g: _sorted_by("avg_clv_proxy", "state")(
+            g.where(F.col("customers") >= min_rows).select("*", label.alias("geo_classification"))).limit(k))
+
+
+def geo_opportunity_report(df: DataFrame, min_rows: int = D.GEO_MIN_ROWS, k: int = D.GEO_TOP_K) -> DataFrame:
+    """Locations with at least ``min_rows`` rows, classified, top ``k`` by mean CLV."""
+    return _states(min_rows, k).of(df)
+
+
+def _categories(threshold: float = D.RETENTION_THRESHOLD) -> GroupedReport:
+    role = F.when(F.col("avg_prev_purchases") >= threshold, "Retention Category").otherwise("Entry-Point Category")
+    return GroupedReport({"category": F.col("category")}, _measures(
+        "total_customers", "avg_prev_purchases", "avg_spend", "avg_clv_proxy", "promo_rate_pct", "avg_rating",
+        "avg_loyalty_value_score", "avg_loyalty_behavior_score"),
+        lambda g: _sorted_by("avg_prev_purchases", "category")(g.select("*", role.alias("category_role"))))
 
 
 def category_role_report(df: DataFrame, threshold: float = D.RETENTION_THRESHOLD) -> DataFrame:
     """Retention or entry-point role of each category by mean previous purchases."""
-    g = df.groupBy("category").agg(
-        _rows().cast("bigint").alias("total_customers"),
-        *_aggs("avg_prev_purchases", "avg_spend", "avg_clv_proxy", "promo_rate_pct", "avg_rating",
-               "avg_loyalty_value_score", "avg_loyalty_behavior_score"),
-    )
-    role = F.when(F.col("avg_prev_purchases") >= threshold, "Retention Category").otherwise("Entry-Point Category")
-    return g.select("*", role.alias("category_role")).orderBy(
-        F.col("avg_prev_purchases").desc_nulls_last(), F.col("category").asc_nulls_last())
+    return _categories(threshold).of(df)
 
 
-def segment_profile_report(df: DataFrame) -> DataFrame:
-    """Segment profile with share of rows and CLV rank (with gaps).
+def _segments() -> GroupedReport:
 
-    The two windows have no partition key, but they run over the grouped
-    result (one row per segment), never over row-level data.
-    """
-    g = df.groupBy("customer_segment").agg(
-        _rows().cast("bigint").alias("count"),
-        *_aggs("avg_spend", "avg_prev_purchases", "avg_clv_proxy", "avg_rating"),
-        _mean("age", 1).alias("avg_age"),
-        _mean("purchase_freq_numeric", 1).alias("avg_annual_freq"),
-        *_aggs("subscribers"),
-        r_up(F.count_if(F.col("gender") == "Female") * F.lit(100.0) / _rows(), 1).alias("pct_female"),
-        *_aggs("avg_loyalty_value_score", "avg_loyalty_behavior_score"),
-    )
-    whole = Window.partitionBy()
-    by_clv = Window.orderBy(F.col("avg_clv_proxy").desc_nulls_last())
-    return g.select(
-        "*",
-        r_up(F.col("count") * F.lit(100.0) / F.sum("count").over(whole), 1).alias("pct_of_total"),
-        F.rank().over(by_clv).cast("bigint").alias("clv_rank"),
-    ).orderBy("clv_rank", F.col("customer_segment").asc_nulls_last())
+    def finish(g: DataFrame) -> DataFrame:
+        # Neither window has a partition key, but they run over one row per segment.
+        by_clv = Window.orderBy(F.col("avg_clv_proxy").desc_nulls_last())
+        return g.select(
+            "*", r_up(F.col("count") * F.lit(100.0) / F.sum("count").over(Window.partitionBy()), 1).alias("pct_of_total"),
+            F.rank().over(by_clv).cast("bigint").alias("clv_rank"),
+        ).orderBy("clv_rank", F.col("customer_segment").asc_nulls_last())
+
+    measures = _measures("count", "avg_spend", "avg_prev_purchases", "avg_clv_proxy", "avg_rating", "avg_age", "avg_annual_freq",
+                         "subscribers", "pct_female", "avg_loyalty_value_score", "avg_loyalty_behavior_score",
+                         avg_age=_mean("age", 1), pct_female=r_up(F.count_if(F.col("gender") == "Female") * F.lit(100.0) / _rows(), 1))
+    return GroupedReport({"customer_segment": F.col("customer_segment")},
+                         measures | {"avg_annual_freq": _mean("purchase_freq_numeric", 1)}, finish)
+
+
+def segment_profile_report(df: DataFrame) -> DataFrame:
+    """Segment profile with share of rows and CLV rank (with gaps)."""
+    return _segments().of(df)
 
 
 SUNSET_KEYS = ("category", "season", "frequency_of_purchases")
 
 
+def _sunset_groups(segment: str = D.SUNSET_SEGMENT, k: int = D.SUNSET_TOP_K) -> GroupedReport:
+    return GroupedReport({c: F.col(c) for c in ("customer_segment", *SUNSET_KEYS)}, _measures(
+        "count", "avg_spend", "avg_prev_purchases", "avg_rating", "avg_loyalty_value_score", "avg_loyalty_behavior_score"),
+        lambda g: _sorted_by("avg_spend", *SUNSET_KEYS)(
+            g.where(F.col("customer_segment") == segment).drop("customer_segment")).limit(k))
+
+
 def promo_sunset_report(df: DataFrame, segment: str = D.SUNSET_SEGMENT, k: int = D.SUNSET_TOP_K) -> DataFrame:
     """Top ``k`` (category, season, frequency) groups by spend within one segment."""
-    g = df.where(F.col("customer_segment") == segment).groupBy(*SUNSET_KEYS).agg(
-        _rows().cast("bigint").alias("count"),
-        *_aggs("avg_spend", "avg_prev_purchases", "avg_rating", "avg_loyalty_value_score",
-               "avg_loyalty_behavior_score"),
-    )
-    return g.orderBy(F.col("avg_spend").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in SUNSET_KEYS]).limit(k)
+    return _sunset_groups(segment, k).of(df)
+
+
+def _business_reports() -> dict[str, GroupedReport]:
+    return {
+        "Q1 Value Tier Separation": _value_tiers(), "Q2 Promo vs Organic": _buyer_types(), "Q3 Geographic Signal": _states(),
+        "Q4 Category Affinity": _categories(), "Q5 Ideal Customer Profile": _segments(), "Bonus Promo Sunset Target": _sunset_groups(),
+    }
+
+
+def business_report_groups(df: DataFrame) -> DataFrame:
+    """The groups of all six business reports from one scan and one aggregate, for :func:`reports_from_groups`.
+
+    Each row belongs to the report numbered in ``report`` and holds that report's measures
+    in a column of its own.  A measure that several reports share is computed once.
+    """
+    reports = _business_reports().values()
+    keys = {name: key for report in reports for name, key in report.keys.items()}
+    # The groups' columns get names of their own, as measures read columns called the same.
+    rows = df.select("*", *[key.alias(f"_by_{name}") for name, key in keys.items()])
+    sets = [[f"_by_{name}" for name in report.keys] for report in reports]
+    ids = [sum(1 << place for place, name in enumerate(reversed(keys)) if name not in report.keys) for report in reports]
+    number = F.element_at(F.create_map(*[F.lit(x) for i, own in enumerate(ids) for x in (own, i)]), F.grouping_id().cast("int"))
+    measures = [F.struct(*[m.alias(name) for name, m in report.measures.items()]).alias(f"_of_{i}") for i, report in enumerate(reports)]
+    return rows.groupingSets(sets, *[f"_by_{name}" for name in keys]).agg(number.alias("report"), *measures)
+
+
+def reports_from_groups(groups: DataFrame) -> dict[str, DataFrame]:
+    """The six business reports by title, each equal to its own function over the whole table."""
+    return {title: report.finish(groups.where(F.col("report") == i).select(
+        *[F.col(f"_by_{name}").alias(name) for name in report.keys], f"_of_{i}.*"))
+        for i, (title, report) in enumerate(_business_reports().items())}
 
 
 def promo_sunset_targets(df: DataFrame, segment: str = D.SUNSET_SEGMENT, k: int = D.SUNSET_TOP_K) -> DataFrame:

@@ -1,9 +1,8 @@
-"""The six business reports as SQL text over a table registered as ``customers``.
+"""Report SQL over the enriched table, registered as ``customers``.
 
 Analysts keep reports as SQL; :func:`run_report_sql` runs such text through
-Catalyst over the enriched table.  These texts compute the same results as
-the DataFrame reports in :mod:`shopscope.operators.reports`, except that they
-round with SQL ``ROUND`` on a decimal (half away from zero).
+Catalyst.  The value-tier report is written out as an example; it rounds with SQL
+``ROUND`` on a decimal (half away from zero).
 """
 
 from __future__ import annotations
@@ -39,36 +38,6 @@ FROM tier_stats
 ORDER BY avg_clv_proxy DESC, value_tier
 """
 
-SEGMENT_PROFILE_REPORT_SQL = """
-WITH segment_stats AS (
-  SELECT customer_segment,
-         COUNT(*) AS count,
-         ROUND(CAST(AVG(purchase_amount_usd) AS DECIMAL(38, 10)), 2) AS avg_spend,
-         ROUND(CAST(AVG(previous_purchases) AS DECIMAL(38, 10)), 2) AS avg_prev_purchases,
-         ROUND(CAST(AVG(estimated_clv_proxy) AS DECIMAL(38, 10)), 2) AS avg_clv_proxy,
-         ROUND(CAST(AVG(review_rating) AS DECIMAL(38, 10)), 2) AS avg_rating,
-         ROUND(CAST(AVG(age) AS DECIMAL(38, 10)), 1) AS avg_age,
-         ROUND(CAST(AVG(purchase_freq_numeric) AS DECIMAL(38, 10)), 1) AS avg_annual_freq,
-         SUM(is_subscriber) AS subscribers,
-         ROUND(CAST(SUM(CASE WHEN gender = 'Female' THEN 1 ELSE 0 END) * 100e0 / COUNT(*) AS DECIMAL(38, 10)), 1) AS pct_female,
-         ROUND(CAST(AVG(loyalty_score_value) AS DECIMAL(38, 10)), 4) AS avg_loyalty_value_score,
-         ROUND(CAST(AVG(loyalty_score_behavior) AS DECIMAL(38, 10)), 4) AS avg_loyalty_behavior_score
-  FROM customers
-  GROUP BY customer_segment
-)
-SELECT customer_segment, CAST(count AS BIGINT) AS count,
-       CAST(avg_spend AS DOUBLE) AS avg_spend, CAST(avg_prev_purchases AS DOUBLE) AS avg_prev_purchases,
-       CAST(avg_clv_proxy AS DOUBLE) AS avg_clv_proxy, CAST(avg_rating AS DOUBLE) AS avg_rating,
-       CAST(avg_age AS DOUBLE) AS avg_age, CAST(avg_annual_freq AS DOUBLE) AS avg_annual_freq,
-       CAST(subscribers AS BIGINT) AS subscribers, CAST(pct_female AS DOUBLE) AS pct_female,
-       CAST(avg_loyalty_value_score AS DOUBLE) AS avg_loyalty_value_score,
-       CAST(avg_loyalty_behavior_score AS DOUBLE) AS avg_loyalty_behavior_score,
-       CAST(ROUND(CAST(count * 100e0 / SUM(count) OVER () AS DECIMAL(38, 10)), 1) AS DOUBLE) AS pct_of_total,
-       CAST(RANK() OVER (ORDER BY avg_clv_proxy DESC) AS BIGINT) AS clv_rank
-FROM segment_stats
-ORDER BY clv_rank, customer_segment
-"""
-
 
 def run_report_sql(enriched: DataFrame, sql: str, table: str = TABLE) -> DataFrame:
     """Register ``enriched`` as ``table`` (replacing any view of that name) and run ``sql``."""

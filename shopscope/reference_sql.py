@@ -187,6 +187,12 @@ SELECT customer_segment, CAST(COUNT(customer_id) AS BIGINT) AS count,
        {r_even(r_even("AVG(is_promo_dependent)", 4) + " * 100", 1)} AS promo_pct
 FROM enriched GROUP BY customer_segment"""
 
+LOYALTY_SCORE_SUMMARY = ENRICHED + " UNION ALL ".join(f"""
+SELECT '{c}' AS score_name, COUNT({c}) AS count, {r_even(f"AVG({c})", 4)} AS mean, {r_even(f"STDDEV_SAMP({c})", 4)} AS std,
+       {r_even(f"MIN({c})", 4)} AS min, {r_even(f"QUANTILE_CONT({c}, 0.25)", 4)} AS p25, {r_even(f"QUANTILE_CONT({c}, 0.5)", 4)} AS p50,
+       {r_even(f"QUANTILE_CONT({c}, 0.75)", 4)} AS p75, {r_even(f"MAX({c})", 4)} AS max
+FROM enriched""" for c in ("loyalty_score_value", "loyalty_score_behavior"))
+
 SEGMENT_SUMMARY = ENRICHED + f"""
 SELECT customer_segment, CAST(COUNT(customer_id) AS BIGINT) AS count,
        {r_even("AVG(estimated_clv_proxy)", 2)} AS avg_clv, {r_even("AVG(purchase_amount_usd)", 2)} AS avg_spend,
@@ -409,6 +415,7 @@ ORACLE: dict[str, str] = {
     "promo_sunset_report": PROMO_SUNSET_REPORT,
     "segment_distribution": SEGMENT_DISTRIBUTION,
     "loyalty_comparison": LOYALTY_COMPARISON,
+    "loyalty_score_summary": LOYALTY_SCORE_SUMMARY,
     "segment_summary": SEGMENT_SUMMARY,
     "cohort_means": COHORT_MEANS,
     "loyalty_correlation": LOYALTY_CORRELATION,

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopscope.defaults import FEATURE_COLUMNS
-from shopscope.operators import analysis
+from shopscope.operators import analysis, reports
 from shopscope.operators.validation import ValidationError, assert_no_nulls
 from shopscope.plans import publish
 from shopscope.plans.enrich import enrich
@@ -66,3 +66,14 @@ def test_failed_validation_writes_nothing(spark):
         assert_no_nulls(run.enriched, FEATURE_COLUMNS)
         publish.write_table(run.enriched, root)
     assert not os.path.exists(root)
+
+
+def test_one_pass_gives_every_business_report(spark, run):
+    rows = run.enriched.unionByName(run.enriched.limit(3).withColumn("location", F.lit(None).cast("string")))
+    groups = reports.business_report_groups(rows)
+    plan = groups._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == plan.count("Expand") == 1
+    wanted = (reports.value_tier_report, reports.buyer_type_report, reports.geo_opportunity_report, reports.category_role_report,
+              reports.segment_profile_report, reports.promo_sunset_report)
+    for report, found in zip(wanted, reports.reports_from_groups(groups.persist()).values()):
+        assert report(rows).columns == found.columns and report(rows).collect() == found.collect()
