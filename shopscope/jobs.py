@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from shopscope import defaults as D
 from shopscope.functions.stats import exact_quantiles
-from shopscope.operators import analysis, profiling, reports, sources_compare
+from shopscope.operators import analysis, baskets, profiling, reports, sources_compare
 from shopscope.operators.cleaning import duplicate_count as _duplicate_count
 from shopscope.operators.cleaning import standardize
 from shopscope.operators.upsert import parsed_updates, upsert_by_customer
 from shopscope.operators.validation import assert_no_nulls, null_check
 from shopscope.plans import publish
 from shopscope.plans.enrich import Enrichment, cache_bounded, clean, enrich, first_pass, prepare, value_cut_points
+from shopscope.plans.history import update_profile_history
+from shopscope.plans.replay import replay_quarantine
 from shopscope.plans.report_sql import VALUE_TIER_REPORT_SQL
 from shopscope.plans.report_sql import run_report_sql as _run_sql
 from shopscope.sources import exports
@@ -375,6 +377,12 @@ def combine_purchase_sources(spark: SparkSession, base: str) -> DataFrame:
     return sources_compare.combine_sources(_raw(spark, base), read_table(spark, base, LEGACY))
 
 
+def cross_sell_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of products that the same customers bought in either export, with their lift."""
+    bought = [df.select("customer_id", "item_purchased") for df in (_raw(spark, base), read_table(spark, base, LEGACY))]
+    return baskets.cross_sell_pairs(bought[0].unionByName(bought[1]))
+
+
 def source_overlap(spark: SparkSession, base: str) -> DataFrame:
     return sources_compare.source_overlap(_raw(spark, base), read_table(spark, base, LEGACY))
 
@@ -419,6 +427,17 @@ def ingest_export_csv(spark: SparkSession, base: str) -> DataFrame:
                                    publish.output_root(spark) + "/export_ingest")["accepted"]
 
 
+def replay_quarantined_exports(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest the exports, then recover the quarantined lines whose amount is only written differently; returns these rows."""
+    ingest_export_csv(spark, base)
+    return replay_quarantine(spark, _lines(spark, base), publish.output_root(spark) + "/export_ingest")
+
+
+def customer_profile_history(spark: SparkSession, base: str) -> DataFrame:
+    """Periods of equal subscription and location per customer; files that landed since the last run are merged in."""
+    return update_profile_history(spark, _lines(spark, base), f"{publish.output_root(spark)}/customer_profiles/{publish.slug(base)}")
+
+
 def export_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Export lines rejected by the ingest, with the reason."""
     return exports.rejected_lines(exports.parse_exports(_lines(spark, base)))

@@ -64,6 +64,10 @@ def cache_bounded(df: DataFrame) -> DataFrame:
     an old run's entry is only released when no newer run uses the same plan.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    context = df.sparkSession.sparkContext
+    alive = [c for c in _cached if c.sparkSession.sparkContext is context]  # a stopped session took its data with it
+    _cached.clear()
+    _cached.extend(alive)
     for i, old in enumerate(_cached):
         if old.sameSemantics(df):
             del _cached[i]
@@ -127,6 +131,17 @@ def prepare(raw: DataFrame, *, standardized: bool = False, dedupe: bool = True)
     return df.withColumn("_copies", F.lit(1).cast("bigint"))
 
 
+def _scores(ranges: Mapping[str, tuple[object, object]], frequency: Column) -> tuple[Column, Column, Column]:
+    """Spend, frequency and tenure of a row, each normalized to its range."""
+    return (normalize(F.col(AMOUNT), *ranges[AMOUNT]), normalize(frequency, *ranges[FREQUENCY]), normalize(F.col(PREVIOUS), *ranges[PREVIOUS]))
+
+
+def value_composite(ranges: Mapping[str, tuple[object, object]], frequency: Column) -> Column:
+    """Mean of normalized spend, frequency and tenure, added in that order."""
+    spend, freq, tenure = _scores(ranges, frequency)
+    return (spend + freq + tenure) / F.lit(3)
+
+
 @dataclass
 class FirstPass:
     """Statistics pass 1 over the deduplicated rows."""
@@ -136,15 +151,8 @@ class FirstPass:
     state: Column
     ranges: dict[str, tuple[object, object]]
 
-    def normalized(self, name: str, col: Column) -> Column:
-        return normalize(col, *self.ranges[name])
-
     def composite(self) -> Column:
-        """``value_composite``: mean of normalized spend, frequency and tenure, added in that order."""
-        spend = self.normalized(AMOUNT, F.col(AMOUNT))
-        freq = self.normalized(FREQUENCY, self.frequency)
-        tenure = self.normalized(PREVIOUS, F.col(PREVIOUS))
-        return (spend + freq + tenure) / F.lit(3)
+        return value_composite(self.ranges, self.frequency)
 
     @property
     def n_composites(self) -> int:
@@ -212,6 +220,54 @@ def value_cut_points(raw: DataFrame, tier_probs: Sequence[float] = TIER_PROBS) -
     return fp.n_composites, cuts["value_composite"]
 
 
+def with_features(
+    cleaned: DataFrame,
+    stats: EnrichmentStats,
+    frequency_map: Mapping[str, int] = ANNUAL_PURCHASES,
+    tier_labels: Sequence[str] = TIER_LABELS,
+) -> DataFrame:
+    """``cleaned`` with its derived columns; each row depends only on itself and on ``stats``."""
+    freq = annual_frequency(FREQUENCY, frequency_map)
+    spend_score, frequency_score, tenure_score = _scores(stats.ranges, freq)
+    if stats.n_composites and stats.cut_points[0] is not None:
+        tier = value_tier(F.col("value_composite"), stats.cut_points, tier_labels)
+    else:
+        tier = F.lit(None).cast("string")
+    satisfaction = (
+        F.lit(0) if stats.median_rating is None else F.when(F.col(RATING) >= F.lit(stats.median_rating), 1).otherwise(0)
+    ).cast("int")
+    promo = yes_flag("promo_code_used")
+    stage1 = cleaned.select(
+        "*",
+        promo.cast("double").alias("promo_dependency_score"),
+        promo.alias("is_promo_dependent"),
+        freq.alias("purchase_freq_numeric"),
+        (F.col(AMOUNT) * freq).alias("estimated_clv_proxy"),
+        value_composite(stats.ranges, freq).alias("value_composite"),
+    )
+    rating_score = normalize(F.col(RATING), *stats.ranges[RATING])
+    stage2 = stage1.select(
+        "*",
+        tier.alias("value_tier"),
+        satisfaction.alias("satisfaction_flag"),
+        yes_flag("subscription_status").alias("is_subscriber"),
+        tenure_score.alias("tenure_score"),
+        spend_score.alias("spend_score"),
+        rating_score.alias("satisfaction_score"),
+    )
+    stage3 = stage2.select(
+        "*",
+        ((F.col("tenure_score") + F.col("spend_score") + F.col("satisfaction_score")) / F.lit(3)).alias("loyalty_score_value"),
+        frequency_score.alias("frequency_score"),
+        (F.lit(1) - F.col("is_promo_dependent")).cast("int").alias("promo_independence"),
+    )
+    return stage3.select(
+        "*",
+        ((F.col("frequency_score") + F.col("tenure_score") + F.col("promo_independence")) / F.lit(3)).alias("loyalty_score_behavior"),
+        customer_segment(F.col("value_tier"), F.col("is_promo_dependent"), tier_labels).alias("customer_segment"),
+    )
+
+
 def enrich(
     raw: DataFrame,
     *,
@@ -245,11 +301,7 @@ def enrich(
         persisted.append(base)
     fp = first_pass(base, state_codes, frequency_map)
     s, ranges, freq, state = fp.row, fp.ranges, fp.frequency, fp.state
-    spend_score = fp.normalized(AMOUNT, F.col(AMOUNT))
-    frequency_score = fp.normalized(FREQUENCY, freq)
-    tenure_score = fp.normalized(PREVIOUS, F.col(PREVIOUS))
     composite = fp.composite()
-    n_composite = fp.n_composites
     q = exact_quantiles(
         base,
         {RATING: F.col(RATING), "value_composite": composite},
@@ -265,7 +317,7 @@ def enrich(
         imputed_rows=int(s["imputed"]),
         median_rating=median,
         ranges=ranges,
-        n_composites=n_composite,
+        n_composites=fp.n_composites,
         cut_points=cuts,
         unmapped_locations=int(s["unmapped_loc"]),
         unmapped_frequencies=int(s["unmapped_freq"]),
@@ -279,41 +331,5 @@ def enrich(
 
     cleaned = _cleaned(base, median, state)
 
-    if n_composite and cuts[0] is not None:
-        tier = value_tier(F.col("value_composite"), cuts, tier_labels)
-    else:
-        tier = F.lit(None).cast("string")
-    satisfaction = (
-        F.lit(0) if median is None else F.when(F.col(RATING) >= F.lit(median), 1).otherwise(0)
-    ).cast("int")
-    promo = yes_flag("promo_code_used")
-    stage1 = cleaned.select(
-        "*",
-        promo.cast("double").alias("promo_dependency_score"),
-        promo.alias("is_promo_dependent"),
-        freq.alias("purchase_freq_numeric"),
-        (F.col(AMOUNT) * freq).alias("estimated_clv_proxy"),
-        composite.alias("value_composite"),
-    )
-    rating_score = normalize(F.col(RATING), *ranges[RATING])
-    stage2 = stage1.select(
-        "*",
-        tier.alias("value_tier"),
-        satisfaction.alias("satisfaction_flag"),
-        yes_flag("subscription_status").alias("is_subscriber"),
-        tenure_score.alias("tenure_score"),
-        spend_score.alias("spend_score"),
-        rating_score.alias("satisfaction_score"),
-    )
-    stage3 = stage2.select(
-        "*",
-        ((F.col("tenure_score") + F.col("spend_score") + F.col("satisfaction_score")) / F.lit(3)).alias("loyalty_score_value"),
-        frequency_score.alias("frequency_score"),
-        (F.lit(1) - F.col("is_promo_dependent")).cast("int").alias("promo_independence"),
-    )
-    enriched = stage3.select(
-        "*",
-        ((F.col("frequency_score") + F.col("tenure_score") + F.col("promo_independence")) / F.lit(3)).alias("loyalty_score_behavior"),
-        customer_segment(F.col("value_tier"), F.col("is_promo_dependent"), tier_labels).alias("customer_segment"),
-    )
+    enriched = with_features(cleaned, stats, frequency_map, tier_labels)
     return Enrichment(base=base, cleaned=cleaned, enriched=enriched, stats=stats, _persisted=persisted)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,29 +60,41 @@ def _folder(spark: SparkSession, path: str):
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
-def publish_version(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
+Table = DataFrame | Callable[[dict[str, DataFrame]], DataFrame]
+
+
+def publish_version(spark: SparkSession, tables: Mapping[str, Table], root: str) -> dict[str, DataFrame]:
     """Write named tables below ``root`` as one new version and return them read back.
 
+    A table may be given as a function of those written before it.
     :func:`latest_version` shows the version once all its tables are complete,
     so a run that fails leaves the tables of the run before it in place.
     Older versions stay until someone removes them.
     """
     path = f"{root}/version-{time.time_ns():020d}"
-    for name, df in tables.items():
+    written: dict[str, DataFrame] = {}
+    for name, table in tables.items():
+        df = table if isinstance(table, DataFrame) else table(written)
         df.write.parquet(f"{path}/{name}")
+        written[name] = spark.read.schema(df.schema).parquet(f"{path}/{name}")
     files, folder = _folder(spark, f"{path}/{COMPLETE}")
     files.create(folder, False).close()
-    return {name: spark.read.parquet(f"{path}/{name}") for name in tables}
+    return written
 
 
-def latest_version(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """A table as the last complete :func:`publish_version` left it; None if there is none."""
+def latest_path(spark: SparkSession, root: str) -> str | None:
+    """Folder of the last complete version below ``root``; None if there is none."""
     files, folder = _folder(spark, root)
     if not files.exists(folder):
         return None
     versions = sorted((s.getPath().toString() for s in files.listStatus(folder)), reverse=True)
-    done = next((v for v in versions if files.exists(_folder(spark, f"{v}/{COMPLETE}")[1])), None)
-    return None if done is None else spark.read.parquet(f"{done}/{name}")
+    return next((v for v in versions if files.exists(_folder(spark, f"{v}/{COMPLETE}")[1])), None)
+
+
+def latest_version(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A table as the last complete :func:`publish_version` left it; None if there is none."""
+    path = latest_path(spark, root)
+    return None if path is None else spark.read.parquet(f"{path}/{name}")
 
 
 def publish_bundle(spark: SparkSession, tables: Sequence[tuple[str, DataFrame, bool]], root: str, fmt: str = "parquet") -> DataFrame:

@@ -368,6 +368,16 @@ REPEATED_CUSTOMER_IDS = f"""WITH {DEDUPED}
 SELECT customer_id, CAST(COUNT(*) AS BIGINT) AS rows, CAST(COUNT(DISTINCT purchase_amount_usd) AS BIGINT) AS distinct_amounts
 FROM dedup GROUP BY customer_id HAVING COUNT(*) >= 2"""
 
+CROSS_SELL_PAIRS = """WITH b AS (
+  SELECT customer_id, item_purchased AS item FROM shopper_purchases WHERE item_purchased IS NOT NULL AND customer_id <> 0
+  UNION SELECT customer_id, item_purchased FROM legacy_purchases WHERE item_purchased IS NOT NULL AND customer_id <> 0
+), each AS (SELECT item, COUNT(*) AS customers FROM b GROUP BY item),
+pairs AS (SELECT x.item AS item_a, y.item AS item_b, COUNT(*) AS customers_both
+          FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.item < y.item GROUP BY ALL)
+SELECT item_a, item_b, customers_both, ea.customers AS customers_a, eb.customers AS customers_b,
+       customers_both * (SELECT COUNT(DISTINCT customer_id) FROM b)::DOUBLE / (ea.customers * eb.customers) AS lift
+FROM pairs JOIN each ea ON ea.item = item_a JOIN each eb ON eb.item = item_b"""
+
 SOURCE_OVERLAP = """WITH c AS (SELECT DISTINCT customer_id FROM shopper_purchases WHERE customer_id IS NOT NULL),
 l AS (SELECT DISTINCT customer_id FROM legacy_purchases WHERE customer_id IS NOT NULL)
 SELECT 'current_only' AS membership, CAST(COUNT(*) AS BIGINT) AS customers FROM c ANTI JOIN l USING (customer_id)
@@ -441,6 +451,7 @@ ORACLE: dict[str, str] = {
     "unmapped_locations": UNMAPPED_LOCATIONS,
     "discount_promo_mismatch": DISCOUNT_PROMO_MISMATCH,
     "repeated_customer_ids": REPEATED_CUSTOMER_IDS,
+    "cross_sell_pairs": CROSS_SELL_PAIRS,
     "source_overlap": SOURCE_OVERLAP,
     "unmapped_frequencies": UNMAPPED_FREQUENCIES,
     "category_spend_drift": CATEGORY_SPEND_DRIFT,

@@ -23,6 +23,7 @@ restarts as well.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +67,7 @@ class IngestPaths:
         return f"{self.root}/_checkpoint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -75,12 +76,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _prior(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
     """Rows written by batches before ``batch_id`` (partition-pruned by batch)."""
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema + ", batch bigint").parquet(path).where(F.col("batch") < batch_id).drop("batch")
 
 
-def _write(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch's part of a table, replacing what an earlier try of the same batch left."""
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
@@ -116,19 +118,19 @@ def process_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
         still = lines.where(F.col("layout").isNull()).select(*LINE_COLUMNS)
         parsed = classify_lines(ready).persist()
         try:
-            _write(accepted_rows(parsed), paths.accepted, batch_id)
-            _write(rejected_lines(parsed), paths.rejected, batch_id)
+            write_batch(accepted_rows(parsed), paths.accepted, batch_id)
+            write_batch(rejected_lines(parsed), paths.rejected, batch_id)
             # Registry: new files, and known files whose header arrived now.
-            _write(files.where(F.col("new_file") | (F.col("no_header_yet") & F.col("layout").isNotNull())).select(
+            write_batch(files.where(F.col("new_file") | (F.col("no_header_yet") & F.col("layout").isNotNull())).select(
                 "file_name", "first_landed_at", "layout"), paths.registry, batch_id)
-            _write(still, paths.pending, batch_id)
+            write_batch(still, paths.pending, batch_id)
             counts_in = arrived.groupBy("file_name", "landed_at").agg(
                 F.count(F.lit(1)).alias("lines"),
                 F.count_if((F.col("line_no") > 1) & (F.col("line") != "")).alias("data_lines"))
             outcome = parsed.groupBy("file_name", "landed_at").agg(
                 F.count_if(F.col("reason").isNull()).alias("accepted"),
                 F.count_if(F.col("reason").isNotNull()).alias("rejected"))
-            _write(counts_in.join(outcome, ["file_name", "landed_at"], "full_outer").na.fill(0, ["lines", "data_lines", "accepted", "rejected"]),
+            write_batch(counts_in.join(outcome, ["file_name", "landed_at"], "full_outer").na.fill(0, ["lines", "data_lines", "accepted", "rejected"]),
                    paths.deliveries, batch_id)
         finally:
             parsed.unpersist()
@@ -142,7 +144,7 @@ def _pending_before(spark: SparkSession, paths: IngestPaths, batch_id: int) -> D
     Each batch lists all of them anew, so older lists hold lines that have been handled since.
     """
     path = f"{paths.pending}/batch={batch_id - 1}"
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], LINE_SCHEMA)
     return spark.read.schema(LINE_SCHEMA).parquet(path)
 
@@ -154,9 +156,12 @@ def start_export_ingest(stream: DataFrame, root: str, available_now: bool = True
     ``root`` resumes after the last completed batch.
     """
     paths = IngestPaths(root)
-    writer = (stream.select(*LINE_COLUMNS).writeStream
-              .foreachBatch(lambda df, bid: process_batch(df, bid, paths))
-              .option("checkpointLocation", paths.checkpoint))
+    return start_batches(stream, paths, lambda df, batch_id: process_batch(df, batch_id, paths), available_now)
+
+
+def start_batches(stream: DataFrame, paths: IngestPaths, process: Callable[[DataFrame, int], None], available_now: bool) -> StreamingQuery:
+    """Hand each micro-batch of export lines to ``process``, with the progress kept beside the target tables."""
+    writer = stream.select(*LINE_COLUMNS).writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -164,10 +169,15 @@ def start_export_ingest(stream: DataFrame, root: str, available_now: bool = True
 _ACCEPTED_SCHEMA = "file_name string, line_no bigint, " + ", ".join(f"{n} {t}" for n, t in PURCHASE_COLUMNS)
 
 
+def batch_rows(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The accepted rows of one batch."""
+    return spark.read.schema(_ACCEPTED_SCHEMA).parquet(f"{path}/batch={batch_id}")
+
+
 def read_accepted(spark: SparkSession, root: str) -> DataFrame:
     """The target purchase table: every accepted row appended so far."""
     paths = IngestPaths(root)
-    if not _exists(spark, paths.accepted):
+    if not exists(spark, paths.accepted):
         return spark.createDataFrame([], _ACCEPTED_SCHEMA)
     return spark.read.schema(_ACCEPTED_SCHEMA + ", batch bigint").parquet(paths.accepted).drop("batch")
 
@@ -176,7 +186,7 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every rejected line appended so far, with its reason."""
     schema = "file_name string, line_no bigint, line string, reason string"
     paths = IngestPaths(root)
-    if not _exists(spark, paths.rejected):
+    if not exists(spark, paths.rejected):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema + ", batch bigint").parquet(paths.rejected).drop("batch")
 
