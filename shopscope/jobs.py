@@ -18,6 +18,7 @@ from shopscope.functions.stats import exact_quantiles
 from shopscope.operators import analysis, baskets, profiling, reports, sources_compare
 from shopscope.operators.cleaning import duplicate_count as _duplicate_count
 from shopscope.operators.cleaning import standardize
+from shopscope.operators.clusters import cluster_rows
 from shopscope.operators.upsert import parsed_updates, upsert_by_customer
 from shopscope.operators.validation import assert_no_nulls, null_check
 from shopscope.plans import publish
@@ -286,6 +287,12 @@ def orders_describe_numeric(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- analysis
 
+def segment_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Six clusters of the purchases by their scores, beside the rule-based segments."""
+    scores = ["tenure_score", "spend_score", "satisfaction_score", "frequency_score", "promo_independence"]
+    return cluster_rows(_enriched(spark, base).select("customer_id", "customer_segment", *scores), scores, "customer_segment")
+
+
 def cohort_means(spark: SparkSession, base: str) -> DataFrame:
     return analysis.cohort_means(_enriched(spark, base))
 

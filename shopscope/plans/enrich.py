@@ -203,11 +203,22 @@ def _cleaned(base: DataFrame, median: float | None, state: Column) -> DataFrame:
     return base.select(*columns, F.col(RATING).isNull().cast("int").alias("review_rating_was_null"), state.alias("state_abbrev"))
 
 
+def _report_cleaning(dropped: int, imputed: int, median: float | None, unmapped: int) -> None:
+    log.info("dropped %d duplicate rows; imputed %d ratings with median %s", dropped, imputed, median)
+    if unmapped:
+        log.warning("%d locations could not be mapped to state codes", unmapped)
+
+
 def clean(raw: DataFrame, state_codes: Mapping[str, str] = STATE_CODES) -> DataFrame:
     """The cleaned rows alone: no features are derived, so it also works where value tiers cannot be told apart."""
     base = cache_bounded(prepare(raw))
-    median = exact_quantiles(base, {RATING: F.col(RATING)}, {RATING: [0.5]})[RATING][0]
-    return _cleaned(base, median, lookup(F.col("location"), state_codes, "string"))
+    state = lookup(F.col("location"), state_codes, "string")
+    dropped, imputed, unmapped, *ratings = base.agg(
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)), F.count_if(F.col(RATING).isNull()), F.count_if(state.isNull()),
+        F.count(RATING), F.min(RATING), F.max(RATING)).first()
+    median = exact_quantiles(base, {RATING: F.col(RATING)}, {RATING: [0.5]}, profile={RATING: tuple(ratings)})[RATING][0]
+    _report_cleaning(dropped, imputed, median, unmapped)
+    return _cleaned(base, median, state)
 
 
 def value_cut_points(raw: DataFrame, tier_probs: Sequence[float] = TIER_PROBS) -> tuple[int, list[float | None]]:
@@ -322,10 +333,7 @@ def enrich(
         unmapped_locations=int(s["unmapped_loc"]),
         unmapped_frequencies=int(s["unmapped_freq"]),
     )
-    log.info("dropped %d duplicate rows; imputed %d ratings with median %s",
-             stats.duplicates_dropped, stats.imputed_rows, median)
-    if stats.unmapped_locations:
-        log.warning("%d locations could not be mapped to state codes", stats.unmapped_locations)
+    _report_cleaning(stats.duplicates_dropped, stats.imputed_rows, median, stats.unmapped_locations)
     if stats.unmapped_frequencies:
         log.warning("%d frequency labels could not be mapped", stats.unmapped_frequencies)
 
