@@ -56,6 +56,6 @@ def test_no_documents(spark, no_docs):
 
 
 def test_words_taken_for_common_by_chance_change_no_count(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(phrases.HashedSet, "has", lambda self, lang, phrase: True)
+    monkeypatch.setattr(phrases.HashedSet, "has", lambda self, keys: keys == keys)
     spark.createDataFrame(odd_texts(), "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
     compare(spark, tmp_path)
