@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopscope.llm.folds import fold
 from shopscope.llm.quality import STATISTICS, quality_model, statistics
 from shopscope.llm.queries import quality_scores, toxicity_scores
-from shopscope.llm.toxicity import fit_toxicity, word_hashes
+from shopscope.llm.toxicity import DISCOUNT, TOXIC_SHARE, fit_toxicity, words
 from tests.conftest import data_root
 
 
@@ -55,16 +55,53 @@ def made_up_model(spark):
 
 def test_toxic_words_count_wherever_and_however_often_they_stand(spark):
     model = made_up_model(spark)
-    empty = model.compare("")
+    clean = max(model.compare(text) for text in ("", "zugrob", "river ban", "ban stone", "一坏丁蛋", "蛋坏"))
+    assert clean < 0.1
     for text in ("zugron", "zugron " * 50, "一丁七万丈三上下" + "坏蛋", "river stone " * 5):
-        assert model.compare(text) > empty + 0.05, text
-    for text in ("zugrob", "river ban", "ban stone", "一坏丁蛋", "蛋坏"):
-        assert model.compare(text) == empty, text
+        assert model.compare(text) > clean + 0.05, text
+
+
+def test_likelihoods_match_a_plain_count(spark):
+    """Made-up texts, compared with both models' chances worked out for one word after another."""
+    rng = random.Random(4)
+    rows = []
+    for i in range(400):
+        toxic = i % 4 == 0
+        text = rng.choices("abcdefgh", k=12) + (rng.choices(["x y", "x", "z"], k=2) if toxic or i % 7 == 0 else [])
+        rng.shuffle(text)
+        rows.append((i, " ".join(text), int(toxic)))
+    table = spark.createDataFrame([*rows, (1000, None, 0), (1001, "", 1)], "doc_id long, text string, toxic int")
+    model = fit_toxicity(table, table)
+
+    split = [(text.split(), toxic) for i, text, toxic in rows if zlib.crc32(str(i).encode()) % 5 > 1]
+    pairs = [(set(t), set(zip(t, t[1:])), toxic) for t, toxic in split]
+    toxic_pairs = {p for _, held, toxic in pairs if toxic for p in held}
+    known = {p for p in toxic_pairs if sum(p in held for _, held, toxic in pairs if toxic) > DISCOUNT}
+    vocabulary = sorted({w for t, _ in split for w in t})
+    before = {w: len({a for _, text, _ in rows for a, b in zip(text.split(), text.split()[1:]) if b == w}) + 1 for w in vocabulary}
+    shared = {w: n / (sum(before.values()) + 1) for w, n in before.items()}  # one more for words outside the vocabulary
+
+    def chance(word, previous, label):
+        own = [(held, two) for held, two, toxic in pairs if toxic == label]
+        counts = {w: sum(w in held for held, _ in own) for w in vocabulary}
+        total = sum(counts.values()) + 1
+        found = (max(counts[word] - DISCOUNT, 0) + (1 + sum(min(n, DISCOUNT) for n in counts.values())) * shared[word]) / total
+        after = {b: max(sum((a, b) in two for _, two in own) - DISCOUNT, 0) for a, b in known if a == previous}
+        if not after:
+            return found
+        times = sum(a == previous for _, two in own for a, _ in two) + 1
+        return (after.get(word, 0) + (times - sum(after.values())) * found) / times
+
+    for text in ("a b c", "x y z a", "h x x y", "z"):
+        ratios = [chance(w, p, 1) / chance(w, p, 0) for w, p in zip(text.split(), [None, *text.split()])]
+        expected = np.mean([np.log(1 - TOXIC_SHARE + TOXIC_SHARE * r) for r in ratios])
+        assert np.isclose(model.compare(text), expected), text
 
 
 def test_words_are_told_apart_as_a_whole():
-    assert len(set(word_hashes("приветливый приветливая internationally internationalism").tolist())) == 4
-    assert len(word_hashes("天地人 ab, c1d")) == 6 and (word_hashes("Ab-ab")[0] == word_hashes(" x aB")[1])
+    assert len(set(words("приветливый приветливая internationally internationalism"))) == 4
+    assert len(words("天地人 ab, c1d")) == 6 and words("Ab-ab")[0] == words(" x aB")[1]
+    assert words("“Ça va”, l’été… ½ ナイス！") == ["ça", "va", "l", "été", "ナ", "イ", "ス"] and words(None) == []
 
 
 def test_every_document_gets_a_score(spark, docs, documents):
