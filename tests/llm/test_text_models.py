@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopscope.llm.folds import fold
 from shopscope.llm.quality import STATISTICS, quality_model, statistics
 from shopscope.llm.queries import quality_scores, toxicity_scores
-from shopscope.llm.toxicity import DISCOUNT, TOXIC_SHARE, fit_toxicity, words
+from shopscope.llm.toxicity import DISCOUNT, TOXIC_SHARE, different_words, fit_toxicity, words
 from tests.conftest import data_root
 
 
@@ -78,7 +78,8 @@ def test_likelihoods_match_a_plain_count(spark):
     toxic_pairs = {p for _, held, toxic in pairs if toxic for p in held}
     known = {p for p in toxic_pairs if sum(p in held for _, held, toxic in pairs if toxic) > DISCOUNT}
     vocabulary = sorted({w for t, _ in split for w in t})
-    before = {w: len({a for _, text, _ in rows for a, b in zip(text.split(), text.split()[1:]) if b == w}) + 1 for w in vocabulary}
+    before = {w: 1 + different_words(len({a for _, text, _ in rows for a, b in zip(text.split(), text.split()[1:]) if b == w}))
+              for w in vocabulary}
     shared = {w: n / (sum(before.values()) + 1) for w, n in before.items()}  # one more for words outside the vocabulary
 
     def chance(word, previous, label):
