@@ -14,6 +14,7 @@ the partition, and no row is shuffled.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,6 +35,7 @@ ID_BYTES = 4
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 # How byte-level tokenizers of this kind split a text before merging.
 WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+LONG_SPACE = re.compile(r"\s{100000}")  # more than the fast encoder's patterns can step back over
 LETTER_KINDS = {"a": r"\p{L}", "1": r"\p{N}", "!": r"[^\s\p{L}\p{N}]"}  # an example of each kind and its pattern
 
 
@@ -41,7 +43,8 @@ class Tokens:
     """Token ids of texts by a byte-level tokenizer, described by a JSON file's text.
 
     The ids must follow the order of the merges.  Texts with characters that
-    the fast encoder would split otherwise go to the tokenizer itself.
+    the fast encoder would split otherwise, or with very long white space, go to
+    the tokenizer itself.
     """
 
     def __init__(self, definition: str) -> None:
@@ -57,7 +60,7 @@ class Tokens:
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian 32-bit integers."""
-        if text.isascii() or all(map(self._is_plain, set(text))):
+        if (text.isascii() or all(map(self._is_plain, set(text)))) and not LONG_SPACE.search(text):
             return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
