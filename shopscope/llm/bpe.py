@@ -97,13 +97,13 @@ class TrieEncoder:
                     return False
         return True
 
-    def last_token(self, path: str, ending: str, lasts: list[str]) -> str:
-        """Last token of ``path + ending``, whose shorter prefixes end in the tokens ``lasts``."""
-        for start in range(max(0, len(path) - self.longest), len(path)):
-            token = path[start:] + ending
-            if token in self.ids and self.stays(lasts[start], token):
+    def last_token(self, tail: str, size: int, ending: str, lasts: list[str]) -> str:
+        """Last token of ``size`` letters, of which ``tail`` are the last, and ``ending``; their prefixes end in the tokens ``lasts``."""
+        for start in range(len(tail)):
+            token = tail[start:] + ending
+            if token in self.ids and self.stays(lasts[size - len(tail) + start], token):
                 return token
-        raise ValueError(f"the vocabulary cannot encode {path!r}")
+        raise ValueError(f"the vocabulary cannot encode {tail!r}")
 
     def encode(self, words: set[bytes]) -> dict[bytes, list[str]]:
         """Tokens of each word."""
@@ -114,25 +114,30 @@ class TrieEncoder:
                 node = node.setdefault(letter, {})
             node[None] = word
         found: dict[bytes, list[str]] = {}
-        # A node's state: its letters, and the last token of each prefix (none for the empty one).
-        pending = [(trie, "", [""])]
+        # All nodes on the way to the current one share a list of the last token of each prefix (none for the
+        # empty one), which is cut back when the walk returns.
+        lasts: list[str] = []
+        pending = [(trie, "", 0, "")]  # node, its last letters, number of letters, and last token
         while pending:
-            node, path, lasts = pending.pop()
+            node, tail, size, last = pending.pop()
+            del lasts[size:]
+            lasts.append(last)
             for letter, child in node.items():
                 if letter is None:
-                    if path:
-                        found[child] = self._tokens(path, lasts)
-                elif len(child) == 1 and None in child and self.end:
-                    found[child[None]] = self._tokens(path + self.letters[letter], lasts)
+                    if size:
+                        found[child] = self._tokens(tail, size, lasts)
+                    continue
+                longer = (tail + self.letters[letter])[-self.longest:]
+                if len(child) == 1 and None in child and self.end:
+                    found[child[None]] = self._tokens(longer, size + 1, lasts)
                 else:
-                    longer = path + self.letters[letter]
-                    pending.append((child, longer, [*lasts, self.last_token(longer, "", lasts)]))
+                    pending.append((child, longer, size + 1, self.last_token(longer, size + 1, "", lasts)))
         return found
 
-    def _tokens(self, path: str, lasts: list[str]) -> list[str]:
+    def _tokens(self, tail: str, size: int, lasts: list[str]) -> list[str]:
         """All tokens of a word, read backwards from its last one."""
-        token = self.last_token(path, self.end, lasts) if self.end else lasts[-1]
-        tokens, at = [token], len(path) - len(token.removesuffix(self.end) if self.end else token)
+        token = self.last_token(tail, size, self.end, lasts) if self.end else lasts[size]
+        tokens, at = [token], size - len(token.removesuffix(self.end) if self.end else token)
         while at:
             tokens.append(lasts[at])
             at -= len(lasts[at])

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 from pyspark.sql import functions as F
 
 from shopscope.llm.bpe import encode_column, text_encoder
-from shopscope.llm.packing import END_OF_DOCUMENT, SEQUENCE, pack
+from shopscope.llm.packing import END_OF_DOCUMENT, SEQUENCE, Tokens, pack
 
 
 def path(name):
@@ -33,6 +34,23 @@ def test_random_words_and_characters():
         assert " ".join(p[2] for p in pieces) == known.decode(ids, skip_special_tokens=False)
 
 
+def test_very_long_words():
+    file, rng = path("word_bpe_49k.json"), random.Random(5)
+    known, encoder = Tokenizer.from_file(file), text_encoder(open(file, encoding="utf-8").read())
+    for text in ("a" * 80_000, "".join(rng.choices("abcdeorst", k=80_000))):
+        started = time.monotonic()
+        (_, ids, _), = next(encoder.encode([text]))
+        assert time.monotonic() - started < 10  # copying the walk's state for each letter takes far longer
+        assert np.frombuffer(ids, "<u4").tolist() == known.encode(text, add_special_tokens=False).ids
+
+
+def test_very_long_white_space():
+    file = path("byte_bpe_50k.json")
+    known, tokens = Tokenizer.from_file(file), Tokens(open(file, encoding="utf-8").read())
+    for text in (" " * 2_000_000 + "a", "b" + "\n" * 2_000_000 + "é c"):
+        assert np.frombuffer(tokens.encode(text), "<u4").tolist() == known.encode(text, add_special_tokens=False).ids
+
+
 def test_documents_are_encoded_and_decoded_like_the_library(docs, documents):
     file = path("word_bpe_49k.json")
     known = Tokenizer.from_file(file)
