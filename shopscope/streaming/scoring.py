@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopscope.defaults import ANNUAL_PURCHASES
-from shopscope.operators.features import annual_frequency
+from shopscope.operators.features import reason_without_value
 from shopscope.plans.enrich import RATING, EnrichmentStats, with_features
 from shopscope.streaming.ingest import IngestPaths, batch_rows, exists, process_batch, start_batches, write_batch
 
@@ -38,11 +37,7 @@ def fixed_statistics(spark: SparkSession, root: str, stats: EnrichmentStats) ->
 
 def reason_not_scored() -> Column:
     """Why a purchase row cannot be scored; null if it can."""
-    needed = {c: F.col(c).isNull() for c in ("customer_id", "purchase_amount_usd", "previous_purchases")}
-    reason = F.when(annual_frequency("frequency_of_purchases", ANNUAL_PURCHASES).isNull(), "unmapped frequency_of_purchases")
-    for column, missing in reversed(needed.items()):
-        reason = F.when(missing, f"no {column}").otherwise(reason)
-    return reason
+    return F.coalesce(F.when(F.col("customer_id").isNull(), "no customer_id"), reason_without_value())
 
 
 def score_rows(rows: DataFrame, stats: EnrichmentStats) -> DataFrame:

@@ -8,6 +8,7 @@ from shopscope import jobs
 from shopscope.defaults import PURCHASE_COLUMNS
 from shopscope.operators.validation import ValidationError
 from shopscope.plans import publish
+from shopscope.plans.enrich import enrich
 from tests.rows import GOLDEN, purchases
 from tests.test_exports import HEADER, T0, T1, line, lines_table
 
@@ -16,8 +17,8 @@ LEGACY = ("customer_id long, age long, gender string, item_purchased string, cat
           "previous_purchases long, frequency_of_purchases string")
 
 
-def save(spark, folder, lines):
-    purchases(spark, GOLDEN).write.parquet(f"{folder}/shopper_purchases.parquet")
+def save(spark, folder, lines, rows=GOLDEN):
+    purchases(spark, rows).write.parquet(f"{folder}/shopper_purchases.parquet")
     old = [(1, 30, "F", "Cap", "Clothing", 20.5, "Texas", "M", "Red", "Fall", 4.0, "No", "No", 3, "Weekly")] * 2
     old += [(9, 30, "M", "Cap", "Clothing", None, "Ohio", "M", "Red", "Fall", None, "Yes", "No", 3, "Daily")]
     spark.createDataFrame(old, LEGACY).write.parquet(f"{folder}/legacy_purchases.parquet")
@@ -73,12 +74,24 @@ def test_failed_enrichment_leaves_the_earlier_tables(spark, folder, tmp_path):
     root = publish.output_root(spark) + "/enrich_after_upsert"
     assert jobs.enrich_after_upsert(spark, folder).count() == 8
     version = publish.latest_path(spark, root)
-    bad = save(spark, tmp_path, [("f/2026-01-03/c.csv", T0, [HEADER, line("1", amount="NA")])])
-    with pytest.raises(ValidationError, match="estimated_clv_proxy: 1"):
+    bad = save(spark, tmp_path, [("f/2026-01-03/c.csv", T0, [HEADER, line("1", amount="80")])], [*GOLDEN, dict(customer_id=None)])
+    with pytest.raises(ValidationError, match="customer_id: 1"):
         jobs.enrich_after_upsert(spark, bad)
     assert publish.latest_path(spark, root) == version and publish.latest_version(spark, root, "enriched").count() == 8
 
 
+def test_merged_rows_without_a_value_are_set_aside(spark, tmp_path):
+    rows = [*GOLDEN, *[dict(customer_id=8, frequency_of_purchases=" Monthly", purchase_amount_usd=9000)] * 2, dict(customer_id=9, previous_purchases=None)]
+    folder = save(spark, tmp_path, [("f/2026-01-03/c.csv", T0, [HEADER, line("1", amount="NA")])], rows)
+    found = jobs.enrich_after_upsert(spark, folder)
+    aside = publish.latest_version(spark, publish.output_root(spark) + "/enrich_after_upsert", "quarantine")
+    assert {(r["customer_id"], r["reason"]) for r in aside.collect()} == {
+        (1, "no purchase_amount_usd"), (8, "unmapped frequency_of_purchases"), (9, "no previous_purchases")}
+    assert aside.count() == 3
+    alone = enrich(purchases(spark, [r for r in GOLDEN if r["customer_id"] != 1])).enriched
+    assert sorted(found.collect()) == sorted(alone.collect())
+
+
 def test_cleaning_reports_what_it_did(spark, folder, caplog):
     with caplog.at_level(logging.INFO):
         jobs.clean_purchases(spark, folder)
