@@ -44,6 +44,7 @@ def test_csv_round_trip(spark, run):
     root = fresh()
     back = publish.write_csv_pair(run.enriched, run.features(), root)
     assert sorted(back.collect()) == sorted(run.features().collect())
+    assert all(f.endswith(".csv.gz") for f in os.listdir(f"{root}/enriched") if f.startswith("part-"))
     text = publish.read_csv(spark, f"{root}/enriched", run.enriched.schema)
     assert sorted(text.collect()) == sorted(run.enriched.collect())
 
