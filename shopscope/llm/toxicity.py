@@ -5,11 +5,10 @@ neighbouring words, occurs.  In scripts without spaces every character is a
 word, so pairs are what tells their words apart.  Counts are discounted.  Pairs
 back off to their class's words, and words of both classes back off to one shared
 distribution: after how many different words each word occurs in the whole corpus.
-Different words are told from ``CLASSES`` hash classes (linear counting), which is
-exact enough for the rare words that the shared distribution is there for.
 
 The vocabulary is what more than ``DISCOUNT`` toxic documents hold, so it grows
-with them.  All other words count as one, for which each class has a chance, too.
+with them.  All other words count as one, also before a word, and each class has a
+chance for it, too.
 
 Most words of a toxic text are ordinary.  A text is therefore compared under the
 ordinary model and under a mixture that takes a share of its words from the toxic
@@ -25,6 +24,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import repeat
 from math import log
+from zlib import compress, decompress
 
 import numpy as np
 import pandas as pd
@@ -43,8 +43,8 @@ UNSPACED = r"\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\u
 BETWEEN_WORDS = r"\x00-@\[-`{-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\xd7\xf7\u2000-\u2bff\u3000-\u303f\uff00-\uff20\U0001f000-\U0001faff"
 WORD = re.compile(f"[{UNSPACED}]|[^{BETWEEN_WORDS}{UNSPACED}]+")
 OTHER = ""  # stands for all words outside the vocabulary
-CLASSES = 64  # of preceding words, one bit each
-PART_WORDS = 4096  # whose classes are merged together
+PART_WORDS = 256  # whose preceding words are merged together
+MAX_PAIRS = 2_000_000  # different neighbours that a task holds before it passes them on
 TEXTS = 200  # looked at together
 MAX_COUNTS = 200_000  # that a task holds before it passes them on to be added up
 
@@ -141,7 +141,7 @@ class ToxicityModel:
         return scored(text)
 
 
-def word_models(toxic: Mapping[str, int], ordinary: Mapping[str, int], preceding: Mapping[str, float]) -> ToxicityModel:
+def word_models(toxic: Mapping[str, int], ordinary: Mapping[str, int], preceding: Mapping[str, int]) -> ToxicityModel:
     """Compare two classes' counts; ``preceding`` says after how many different words each word occurs."""
     total = sum(preceding.values())
     shared = {w: n / total for w, n in preceding.items()}
@@ -195,41 +195,59 @@ def _count(docs: DataFrame, kept: Mapping[str, int] | None = None) -> dict[str,
     return dict(zip(found["expression"].to_pylist(), found["documents"].to_pylist()))
 
 
-def _preceding_words(docs: DataFrame, toxic: Mapping[str, int]) -> dict[str, float]:
-    """After how many different words each word of the vocabulary occurs in the corpus, plus one."""
+def _preceding_words(docs: DataFrame, toxic: Mapping[str, int]) -> dict[str, int]:
+    """After how many different words each word of the vocabulary occurs in the corpus, plus one.
+
+    A pair of neighbours is one number: the word's place times the size of the vocabulary, plus the rank of the
+    word before.  Tasks pass sorted pairs on as compressed differences, of little more than a byte each.  Pairs in
+    ``toxic`` are known to occur in ``docs``, so only the others are passed on.
+    """
     vocabulary = [OTHER, *sorted(e for e in toxic if e != OTHER and " " not in e)]
     places = {w: i for i, w in enumerate(vocabulary)}
+    size = len(vocabulary)
+    rank = np.empty(size, np.int64)  # frequent words lie close together
+    rank[np.argsort([-toxic.get(w, 0) for w in vocabulary], kind="stable")] = np.arange(size)
+    neighbouring = [e.split(" ") for e in toxic if " " in e and not e.endswith(" ")]
+    certain = np.array([places[word] * size + rank[places[before]] for before, word in neighbouring], np.int64)
+
+    def packed(pairs: np.ndarray) -> pd.DataFrame:
+        pairs = np.setdiff1d(pairs, certain, assume_unique=True)
+        part, first = np.unique(pairs // (size * PART_WORDS), return_index=True)
+        return pd.DataFrame({"part": part, "pairs": [pack_sorted(p) for p in np.split(pairs, first[1:]) if len(p)]})
 
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before = np.zeros(len(places), np.uint64)  # one bit per class
+        pairs, more, held = np.empty(0, np.int64), [], 0
         for texts in _few_texts(batches):
             known = [np.fromiter(map(places.get, found, repeat(0)), np.int64, len(found)) for found in map(words, texts)]
-            held = np.unique(np.concatenate([k[1:] * CLASSES + k[:-1] % CLASSES for k in known]))
-            if len(held):
-                word, first = np.unique(held // CLASSES, return_index=True)
-                before[word] |= np.bitwise_or.reduceat(np.left_shift(np.uint64(1), (held % CLASSES).astype(np.uint64)), first)
-        parts = range(0, len(before), PART_WORDS)
-        yield pd.DataFrame({"part": parts, "before": [before[p:p + PART_WORDS].tobytes() for p in parts]})
-
-    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, before in zip(batch["part"], batch["before"]):
-                found[part] = found.get(part, np.uint64(0)) | np.frombuffer(before, np.uint64)
-        if found:
-            yield pd.DataFrame({"part": list(found), "classes": [np.bitwise_count(b).tobytes() for b in found.values()]})
-
-    seen = docs.select("text").mapInPandas(neighbours, "part long, before binary")
-    sums = seen.repartition("part").mapInPandas(merged, "part long, classes binary").toArrow()
-    classes = np.zeros(len(places), np.uint8)
-    for part, found in zip(sums["part"].to_pylist(), sums["classes"].to_pylist()):
-        classes[part:part + PART_WORDS] = np.frombuffer(found, np.uint8)
-    return {w: 1 + different_words(int(n)) for w, n in zip(vocabulary, classes)}
-
-
-def different_words(classes: int) -> float:
-    """How many different words are likely to have fallen into this many of the hash classes."""
-    return -CLASSES * log(1 - min(classes, CLASSES - 0.5) / CLASSES)
+            more.append(np.unique(np.concatenate([k[1:] * size + rank[k[:-1]] for k in known])))
+            held += len(more[-1])
+            if held > MAX_PAIRS:
+                pairs, more, held = np.unique(np.concatenate([pairs, *more])), [], 0
+                if len(pairs) > MAX_PAIRS:
+                    yield packed(pairs)
+                    pairs = pairs[:0]
+        if len(pairs := np.unique(np.concatenate([pairs, *more]))):
+            yield packed(pairs)
+
+    def counted(part: pd.DataFrame) -> pd.DataFrame:
+        pairs = np.unique(np.concatenate([unpack_sorted(p) for p in part["pairs"]]))
+        word, different = np.unique(pairs // size, return_counts=True)
+        return pd.DataFrame({"word": word, "different": different})
+
+    seen = docs.select("text").mapInPandas(neighbours, "part long, pairs binary")
+    sums = seen.groupBy("part").applyInPandas(counted, "word long, different long").toArrow()
+    found = dict(zip(sums["word"].to_pylist(), sums["different"].to_pylist()))
+    known_before = np.bincount(certain // size, minlength=size)
+    return {w: 1 + int(known_before[i]) + found.get(i, 0) for w, i in places.items()}
+
+
+def pack_sorted(numbers: np.ndarray) -> bytes:
+    """Compressed differences of ascending 64-bit integers; their equal bytes stand together, most of them zero."""
+    return compress(np.diff(numbers, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(decompress(packed), np.uint8).reshape(8, -1).T).view(np.int64).ravel())
 
 
 def _chance(compared: np.ndarray, weights: np.ndarray) -> np.ndarray:

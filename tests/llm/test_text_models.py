@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopscope.llm.folds import fold
 from shopscope.llm.quality import STATISTICS, quality_model, statistics
 from shopscope.llm.queries import quality_scores, toxicity_scores
-from shopscope.llm.toxicity import DISCOUNT, TOXIC_SHARE, different_words, fit_toxicity, words
+from shopscope.llm.toxicity import DISCOUNT, TOXIC_SHARE, _preceding_words, fit_toxicity, words
 from tests.conftest import data_root
 
 
@@ -78,7 +78,7 @@ def test_likelihoods_match_a_plain_count(spark):
     toxic_pairs = {p for _, held, toxic in pairs if toxic for p in held}
     known = {p for p in toxic_pairs if sum(p in held for _, held, toxic in pairs if toxic) > DISCOUNT}
     vocabulary = sorted({w for t, _ in split for w in t})
-    before = {w: 1 + different_words(len({a for _, text, _ in rows for a, b in zip(text.split(), text.split()[1:]) if b == w}))
+    before = {w: 1 + len({a for _, text, _ in rows for a, b in zip(text.split(), text.split()[1:]) if b == w})
               for w in vocabulary}
     shared = {w: n / (sum(before.values()) + 1) for w, n in before.items()}  # one more for words outside the vocabulary
 
@@ -99,6 +99,14 @@ def test_likelihoods_match_a_plain_count(spark):
         assert np.isclose(model.compare(text), expected), text
 
 
+def test_preceding_words_are_counted_exactly(spark):
+    words_before = [a + b for a in "abcdefghijklmno" for b in "abcdefghijklmnopqrst"]
+    texts = [f"{w} common {w}" for w in words_before] * 2 + ["unseen common", "new common", "common", "", None]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(5)
+    found = _preceding_words(docs, dict.fromkeys(["", "common", "never", "ab common", "ab ", *words_before], 3))
+    assert found == {"": 1, "common": 1 + 300 + 1, "never": 1, **dict.fromkeys(words_before, 2)}
+
+
 def test_words_are_told_apart_as_a_whole():
     assert len(set(words("приветливый приветливая internationally internationalism"))) == 4
     assert len(words("天地人 ab, c1d")) == 6 and words("Ab-ab")[0] == words(" x aB")[1]
