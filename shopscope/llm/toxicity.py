@@ -18,16 +18,17 @@ model; the difference of the log-likelihoods is divided by the number of words.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import repeat
+from itertools import chain, count, repeat
 from math import log
 from zlib import compress, decompress
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,20 +43,22 @@ UNSPACED = r"\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\u
 # ASCII and Latin-1 characters other than letters, and the blocks of punctuation and symbols.
 BETWEEN_WORDS = r"\x00-@\[-`{-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\xd7\xf7\u2000-\u2bff\u3000-\u303f\uff00-\uff20\U0001f000-\U0001faff"
 WORD = re.compile(f"[{UNSPACED}]|[^{BETWEEN_WORDS}{UNSPACED}]+")
+ASCII_LETTERS = {c: chr(c) if WORD.match(chr(c)) else " " for c in range(128)}  # everything else becomes a space
 OTHER = ""  # stands for all words outside the vocabulary
 PART_WORDS = 256  # whose preceding words are merged together
-MAX_PAIRS = 2_000_000  # different neighbours that a task holds before it passes them on
+MAX_PAIRS = 1_000_000  # different neighbours that a task holds before it passes them on
 TEXTS = 200  # looked at together
 MAX_COUNTS = 200_000  # that a task holds before it passes them on to be added up
 
 
 def words(text: str | None) -> list[str]:
     """Lower-cased runs of letters; null counts as empty."""
-    return WORD.findall((text or "").lower())
+    text = (text or "").lower()
+    return text.translate(ASCII_LETTERS).split() if text.isascii() else WORD.findall(text)
 
 
-def count_documents(texts: Iterable[str | None], kept: Mapping[str, int] | None = None) -> Counter[str]:
-    """In how many texts each word and pair (``a b``) occurs, or each of the ``kept`` ones.
+def count_documents(texts: Iterable[str | None]) -> Counter[str]:
+    """In how many texts each word and pair (``a b``) occurs.
 
     ``OTHER`` counts all words, each once per text, and ``a`` with a space at its
     end counts the different words after ``a`` in each text.
@@ -66,7 +69,7 @@ def count_documents(texts: Iterable[str | None], kept: Mapping[str, int] | None
         single, pairs = set(found), set(zip(found, found[1:]))
         counts[OTHER] += len(single)
         for held in (single, map(" ".join, pairs), [first + " " for first, _ in pairs]):
-            counts.update(held if kept is None else filter(kept.__contains__, held))
+            counts.update(held)
     return counts
 
 
@@ -164,37 +167,89 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABEL
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label", "fold")
     training = labelled.where(F.col("fold") != CALIBRATION)
     toxic = _count(training.where("label = 1"))
-    model = word_models(toxic, _count(training.where("label = 0"), toxic), _preceding_words(docs, toxic))
+    model = word_models(toxic, _count_known(training.where("label = 0"), toxic), _preceding_words(docs, toxic))
     return replace(model, weights=_fit_scale(labelled.where(F.col("fold") == CALIBRATION), model))
 
 
-def _few_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+def _few_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str | None]]:
     for batch in batches:
-        for at in range(0, len(batch), TEXTS):
-            yield batch["text"][at:at + TEXTS]
+        for at in range(0, batch.num_rows, TEXTS):
+            yield batch.column("text").slice(at, TEXTS).to_pylist()
 
 
-def _count(docs: DataFrame, kept: Mapping[str, int] | None = None) -> dict[str, int]:
-    """Documents that hold each expression: the ``kept`` ones, or those in more than ``DISCOUNT`` documents."""
+def _count(docs: DataFrame) -> dict[str, int]:
+    """Documents that hold each expression, for those in more than ``DISCOUNT`` documents."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
         for texts in _few_texts(batches):
-            counts.update(count_documents(texts, kept))
+            counts.update(count_documents(texts))
             if len(counts) > MAX_COUNTS:
-                yield pd.DataFrame({"expression": list(counts), "documents": list(counts.values())})
+                yield pa.record_batch({"expression": list(counts), "documents": list(counts.values())})
                 counts.clear()
         if counts:
-            yield pd.DataFrame({"expression": list(counts), "documents": list(counts.values())})
+            yield pa.record_batch({"expression": list(counts), "documents": list(counts.values())})
 
-    sums = (docs.select("text").mapInPandas(count, "expression string, documents long")
+    sums = (docs.select("text").mapInArrow(counted, "expression string, documents long")
             .groupBy("expression").agg(F.sum("documents").alias("documents")))
-    if kept is None:
-        sums = sums.where((F.col("documents") > DISCOUNT) | (F.col("expression") == OTHER))
-    found = sums.toArrow()
+    found = sums.where((F.col("documents") > DISCOUNT) | (F.col("expression") == OTHER)).toArrow()
     return dict(zip(found["expression"].to_pylist(), found["documents"].to_pylist()))
 
 
+def _vocabulary(expressions: Iterable[str]) -> dict[str, int]:
+    """Place of each single word among ``expressions``; ``OTHER`` comes first."""
+    return {w: i for i, w in enumerate([OTHER, *sorted(e for e in expressions if e != OTHER and " " not in e)])}
+
+
+def _numbered(texts: list[str | None], places: Mapping[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text and the number of every word in ``texts``, and the place in the vocabulary that each number stands for."""
+    found = [words(t) for t in texts]
+    numbers: defaultdict[str, int] = defaultdict(count().__next__)
+    word = np.fromiter(map(numbers.__getitem__, chain.from_iterable(found)), np.int64)
+    text = np.repeat(np.arange(len(found)), np.fromiter(map(len, found), np.int64))
+    return text, word, np.fromiter(map(places.get, numbers, repeat(0)), np.int64, len(numbers))
+
+
+def _find(numbers: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each number would stand in ``ascending``, and whether it does."""
+    at = np.searchsorted(ascending, numbers)
+    return at, ascending[np.minimum(at, len(ascending) - 1)] == numbers if len(ascending) else np.zeros(len(at), bool)
+
+
+def _count_known(docs: DataFrame, expressions: Iterable[str]) -> dict[str, int]:
+    """What :func:`count_documents` finds in ``docs`` for ``OTHER`` and the given expressions.
+
+    An expression is one number: the first word's place times the size of the vocabulary, plus the second word's place.
+    """
+    places = _vocabulary(expressions)
+    size = len(places)
+    named = {0: OTHER}
+    for expression in expressions:
+        first, second = expression.split(" ") if " " in expression else (OTHER, expression)
+        if first in places:  # what follows a word outside the vocabulary is not asked for
+            named[places[first] * size + places[second]] = expression
+    known = np.array(sorted(named), np.int64)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents = np.zeros(len(known), np.int64)
+        for texts in _few_texts(batches):
+            text, word, place = _numbered(texts, places)
+            different = max(len(place), 1)
+            single = np.unique(text * different + word)
+            pairs = np.unique(((text[1:] * different + word[:-1]) * different + word[1:])[text[1:] == text[:-1]])
+            first, second = place[pairs // different % different], place[pairs % different]
+            documents[0] += len(single)
+            for held in (place[single % different], first * size, (first * size + second)[(first > 0) & (second > 0)]):
+                at, found = _find(held[held > 0], known)
+                documents += np.bincount(at[found], minlength=len(known))
+        held = np.flatnonzero(documents)
+        yield pa.record_batch({"expression": known[held], "documents": documents[held]})
+
+    sums = (docs.select("text").mapInArrow(counted, "expression long, documents long")
+            .groupBy("expression").agg(F.sum("documents").alias("documents"))).toArrow()
+    return dict(zip(map(named.get, sums["expression"].to_pylist()), sums["documents"].to_pylist()))
+
+
 def _preceding_words(docs: DataFrame, toxic: Mapping[str, int]) -> dict[str, int]:
     """After how many different words each word of the vocabulary occurs in the corpus, plus one.
 
@@ -202,24 +257,24 @@ def _preceding_words(docs: DataFrame, toxic: Mapping[str, int]) -> dict[str, int
     word before.  Tasks pass sorted pairs on as compressed differences, of little more than a byte each.  Pairs in
     ``toxic`` are known to occur in ``docs``, so only the others are passed on.
     """
-    vocabulary = [OTHER, *sorted(e for e in toxic if e != OTHER and " " not in e)]
-    places = {w: i for i, w in enumerate(vocabulary)}
-    size = len(vocabulary)
+    places = _vocabulary(toxic)
+    size = len(places)
     rank = np.empty(size, np.int64)  # frequent words lie close together
-    rank[np.argsort([-toxic.get(w, 0) for w in vocabulary], kind="stable")] = np.arange(size)
+    rank[np.argsort([-toxic.get(w, 0) for w in places], kind="stable")] = np.arange(size)
     neighbouring = [e.split(" ") for e in toxic if " " in e and not e.endswith(" ")]
-    certain = np.array([places[word] * size + rank[places[before]] for before, word in neighbouring], np.int64)
+    certain = np.array(sorted(places[word] * size + rank[places[before]] for before, word in neighbouring), np.int64)
 
-    def packed(pairs: np.ndarray) -> pd.DataFrame:
-        pairs = np.setdiff1d(pairs, certain, assume_unique=True)
+    def packed(pairs: np.ndarray) -> pa.RecordBatch:
         part, first = np.unique(pairs // (size * PART_WORDS), return_index=True)
-        return pd.DataFrame({"part": part, "pairs": [pack_sorted(p) for p in np.split(pairs, first[1:]) if len(p)]})
+        return pa.record_batch({"part": part, "pairs": [pack_sorted(p) for p in np.split(pairs, first[1:])]})
 
-    def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, more, held = np.empty(0, np.int64), [], 0
         for texts in _few_texts(batches):
-            known = [np.fromiter(map(places.get, found, repeat(0)), np.int64, len(found)) for found in map(words, texts)]
-            more.append(np.unique(np.concatenate([k[1:] * size + rank[k[:-1]] for k in known])))
+            text, word, place = _numbered(texts, places)
+            known = place[word]
+            found = np.unique((known[1:] * size + rank[known[:-1]])[text[1:] == text[:-1]])
+            more.append(found[~_find(found, certain)[1]])
             held += len(more[-1])
             if held > MAX_PAIRS:
                 pairs, more, held = np.unique(np.concatenate([pairs, *more])), [], 0
@@ -234,7 +289,7 @@ def _preceding_words(docs: DataFrame, toxic: Mapping[str, int]) -> dict[str, int
         word, different = np.unique(pairs // size, return_counts=True)
         return pd.DataFrame({"word": word, "different": different})
 
-    seen = docs.select("text").mapInPandas(neighbours, "part long, pairs binary")
+    seen = docs.select("text").mapInArrow(neighbours, "part long, pairs binary")
     sums = seen.groupBy("part").applyInPandas(counted, "word long, different long").toArrow()
     found = dict(zip(sums["word"].to_pylist(), sums["different"].to_pylist()))
     known_before = np.bincount(certain // size, minlength=size)

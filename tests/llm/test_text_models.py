@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopscope.llm.folds import fold
 from shopscope.llm.quality import STATISTICS, quality_model, statistics
 from shopscope.llm.queries import quality_scores, toxicity_scores
-from shopscope.llm.toxicity import DISCOUNT, TOXIC_SHARE, _preceding_words, fit_toxicity, words
+from shopscope.llm.toxicity import DISCOUNT, TOXIC_SHARE, WORD, _count_known, _preceding_words, count_documents, fit_toxicity, words
 from tests.conftest import data_root
 
 
@@ -107,6 +107,21 @@ def test_preceding_words_are_counted_exactly(spark):
     assert found == {"": 1, "common": 1 + 300 + 1, "never": 1, **dict.fromkeys(words_before, 2)}
 
 
+def test_known_expressions_are_counted_as_in_a_plain_count(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("abcdefgh", k=rng.randrange(12))) for _ in range(500)] + [None, "", "a", "天地天 a b"]
+    plain = count_documents(texts)
+    known = [e for e in plain if not set(e) & set("fgh")]
+    found = _count_known(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3), [*known, "never", "never ", "f "])
+    assert found == {e: plain[e] for e in known}
+    assert _count_known(spark.createDataFrame([("a b",)], "text string"), []) == {"": 2}
+
+
+def test_plain_ascii_texts_have_the_same_words():
+    text = "".join(map(chr, range(128))) + "it's 3 Words_and\tmore\x1cA"
+    assert words(text) == WORD.findall(text.lower()) == words(text + "é")[:-1] + ["a"]
+
+
 def test_words_are_told_apart_as_a_whole():
     assert len(set(words("приветливый приветливая internationally internationalism"))) == 4
     assert len(words("天地人 ab, c1d")) == 6 and words("Ab-ab")[0] == words(" x aB")[1]
