@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import AtomicType, DoubleType, FloatType
 
 from shopscope.defaults import STATE_CODES
 from shopscope.functions.lookups import lookup
@@ -27,14 +27,22 @@ def standardize(df: DataFrame) -> DataFrame:
     return nan_as_null(standardize_columns(df))
 
 
-def drop_duplicate_rows(df: DataFrame) -> DataFrame:
-    """Keep one copy of rows equal in every column, nulls equal to each other.
+def _equal_rows_together(df: DataFrame) -> DataFrame:
+    """``df`` dealt out by whole rows, so that a hot customer id does not concentrate rows in one task.
 
-    One hash aggregate on all columns: duplicates collapse map-side before the
-    shuffle, and the shuffle key is the whole row, so a hot customer id does
-    not concentrate rows in one task.
+    Most rows of an export differ.  A task that grouped its share of the input
+    before the shuffle would hold nearly all of it in memory, or spill it, and
+    save little.  Floating-point columns do not decide where a row goes: 0.0 and
+    -0.0 are equal, but not in their bits.
     """
-    return df.dropDuplicates()
+    keys = [F.col(f"`{f.name}`") for f in df.schema.fields
+            if isinstance(f.dataType, AtomicType) and not isinstance(f.dataType, (DoubleType, FloatType))]
+    return df.repartition(*keys) if keys else df
+
+
+def drop_duplicate_rows(df: DataFrame) -> DataFrame:
+    """Keep one copy of rows equal in every column, nulls equal to each other."""
+    return _equal_rows_together(df).dropDuplicates()
 
 
 def with_copy_counts(df: DataFrame, copies: str = "_copies") -> DataFrame:
@@ -44,7 +52,7 @@ def with_copy_counts(df: DataFrame, copies: str = "_copies") -> DataFrame:
     multiplicity, so the rows removed can be counted from the deduplicated
     table without scanning the raw input again.
     """
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
+    return _equal_rows_together(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopscope.defaults import FEATURE_COLUMNS
 from shopscope.functions.names import ColumnNameCollision, standard_name, standardize_columns
 from shopscope.operators import analysis, reports
-from shopscope.operators.cleaning import duplicate_count
+from shopscope.operators.cleaning import drop_duplicate_rows, duplicate_count, with_copy_counts
 from shopscope.operators.features import value_tier
 from shopscope.operators.validation import ValidationError, assert_no_nulls
 from shopscope.plans.enrich import enrich
@@ -184,3 +184,14 @@ def test_customer_rollup_folds_repeated_ids(spark):
     assert got[8]["customer_segment"] == "C"
     assert (got[9]["customer_segment"], got[9]["avg_rating"]) == ("A", 5.0)
     assert got[None]["rows"] == 1
+
+
+def test_rows_are_dealt_out_before_equal_ones_are_grouped(spark, capsys):
+    df = spark.createDataFrame([(1, "a", 0.0), (1, "a", -0.0), (2, None, None), (2, None, None), (3, "b", 1.5)], "id long, name string, value double")
+    for rows in (drop_duplicate_rows(df), with_copy_counts(df)):
+        rows.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+        assert sorted(r["id"] for r in rows.collect()) == [1, 2, 3]
+    values = spark.createDataFrame([(1.0,), (1.0,), (None,)], "value double")
+    assert drop_duplicate_rows(values).count() == 2
