@@ -5,11 +5,12 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from shopscope.defaults import FEATURE_COLUMNS
+from shopscope.defaults import FEATURE_COLUMNS, PURCHASE_COLUMNS
 from shopscope.functions.names import ColumnNameCollision, standard_name, standardize_columns
 from shopscope.operators import analysis, reports
 from shopscope.operators.cleaning import drop_duplicate_rows, duplicate_count, with_copy_counts
 from shopscope.operators.features import value_tier
+from shopscope.operators.upsert import upsert_by_customer
 from shopscope.operators.validation import ValidationError, assert_no_nulls
 from shopscope.plans.enrich import enrich
 from tests.rows import purchases
@@ -195,3 +196,23 @@ def test_rows_are_dealt_out_before_equal_ones_are_grouped(spark, capsys):
         assert sorted(r["id"] for r in rows.collect()) == [1, 2, 3]
     values = spark.createDataFrame([(1.0,), (1.0,), (None,)], "value double")
     assert drop_duplicate_rows(values).count() == 2
+
+
+def test_merge_spreads_a_customer_id_that_many_rows_share(spark):
+    values = {n: {"bigint": 1, "double": 1.0}.get(t, "x") for n, t in PURCHASE_COLUMNS}
+    rows = spark.range(4000).select(*[
+        (F.when(F.col("id") < 1000, F.col("id") % 2).otherwise(F.col("id")) if n == "customer_id" else F.col("id") if n == "age" else F.lit(v)).alias(n)
+        for n, v in values.items()])
+    updates = rows.where("age IN (1, 2000)").select(
+        F.lit("f.csv").alias("file_name"), F.current_timestamp().alias("landed_at"), *values)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        merged = upsert_by_customer(rows, updates).withColumn("task", F.spark_partition_id()).where("source = 'base'").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(r["age"] for r in merged) == [i for i in range(4000) if i != 2000 and not (i < 1000 and i % 2)]
+    assert len({r["task"] for r in merged if r["customer_id"] == 0}) > 1
