@@ -23,6 +23,7 @@ hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -145,15 +146,22 @@ def repeated_windows(runs: pd.DataFrame, length: int) -> pd.DataFrame:
     return pd.concat(rows)
 
 
+def _parts(runs: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """``runs`` in order, in parts of about a quarter of a shard."""
+    number = runs["content"].map(len).cumsum().to_numpy() * 4 // SHARD
+    return (part for _, part in runs.groupby(number))
+
+
 def _compare(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """:func:`repeated_windows` of a partition that is sorted by anchor, some anchors at a time."""
+    """:func:`repeated_windows` of a partition that is sorted by anchor, some anchors at a time.
+
+    Comparing takes about a hundred times the memory of the runs, so a batch is not taken as a whole.
+    """
     kept: list[pd.DataFrame] = []
     size = 0
-    for batch in batches:
-        if not len(batch):
-            continue
-        kept.append(batch)
-        size += int(batch["content"].map(len).sum())
+    for part in chain.from_iterable(map(_parts, batches)):
+        kept.append(part)
+        size += int(part["content"].map(len).sum())
         if size > SHARD * SHARDS:
             rows = pd.concat(kept, ignore_index=True)
             last = (rows["anchor"] == rows["anchor"].iloc[-1]).to_numpy()

@@ -1,7 +1,9 @@
 from collections import Counter
 
+import pandas as pd
 import pytest
 
+from shopscope.llm import repeats
 from shopscope.llm.repeats import text_without_repeats, without_repeats
 
 
@@ -33,3 +35,15 @@ def test_texts_stay_valid(docs, documents):
 
 def test_no_documents(no_docs):
     assert without_repeats(no_docs).collect() == []
+
+
+def test_a_large_batch_of_runs_is_compared_in_parts(monkeypatch):
+    monkeypatch.setattr(repeats, "SHARD", 500)
+    compared, whole = [], repeats.repeated_windows
+    monkeypatch.setattr(repeats, "repeated_windows", lambda runs, length: compared.append(runs["content"].map(len).sum()) or whole(runs, length))
+    # Made-up runs: each anchor has two that share their first 30 bytes.
+    rows = [(a, True, 2 * a + i, 0, b"%030d" % a + bytes([65 + i]) * 10) for a in range(200) for i in range(2)]
+    runs = pd.DataFrame(rows, columns=["anchor", "single", "key", "first", "content"])
+    found = pd.concat(repeats._compare(iter([runs[:0], runs]), 30))
+    assert sorted(found["key"]) == list(range(400)) and not found["first"].any()
+    assert sum(compared) == 400 * 40 and max(compared) <= 500 * (repeats.SHARDS + 1)
