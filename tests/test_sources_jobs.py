@@ -60,6 +60,16 @@ def test_customers_that_moved(spark, folder):
     assert all(r["unchanged"] == (r["before_segment"] == r["after_segment"]) for r in moved)
 
 
+def test_merged_rows_are_not_grouped_again(spark, folder, monkeypatch):
+    taken = []
+    monkeypatch.setattr(jobs, "enrich", lambda raw, **how: taken.append((raw, how)) or enrich(raw, **how))
+    jobs.tier_migration_after_upsert(spark, folder)
+    merged, how = taken[-1]
+    assert how["dedupe"] is False and merged.count() == 8 and "payment_method" not in merged.columns
+    whole = jobs.upsert_export_purchases(spark, folder).drop("source")
+    assert whole.count() == whole.distinct().count() == 8
+
+
 def test_bundles_hold_what_their_manifests_say(spark, folder):
     root = publish.output_root(spark)
     for job, name, titles in ((jobs.analysis_bundle, "analysis_bundle", 4), (jobs.segment_reports_bundle, "segment_reports", 6)):
