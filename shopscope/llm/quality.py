@@ -15,11 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopscope.llm.folds import CALIBRATION, training_labels
 from shopscope.llm.scratch import write_shared
+from shopscope.llm.texts import each_text
 
 STATISTICS = (
     "log_bytes", "log_words", "lower", "upper", "digits", "spaces", "newlines", "sentence_marks", "other_symbols",
@@ -49,9 +51,9 @@ def statistics(text: str | None) -> list[float]:
 def statistics_column(text: Column) -> Column:
     """:func:`statistics` of a text column, as an array of doubles."""
 
-    @F.pandas_udf("array<double>")
-    def measured(texts: pd.Series) -> pd.Series:
-        return pd.Series([statistics(t) for t in texts])
+    @F.arrow_udf("array<double>")
+    def measured(texts: pa.Array) -> pa.Array:
+        return pa.array([statistics(t) for t in each_text(texts)], pa.list_(pa.float64()))
 
     return measured(text)
 
@@ -92,9 +94,9 @@ class QualityModel:
     def score_text(self, text: Column) -> Column:
         """Scores of a text column."""
 
-        @F.pandas_udf("double")
-        def scored(texts: pd.Series) -> pd.Series:
-            return pd.Series(self.score(np.array([statistics(t) for t in texts])) if len(texts) else [], dtype="float64")
+        @F.arrow_udf("double")
+        def scored(texts: pa.Array) -> pa.Array:
+            return pa.array(self.score(np.array([statistics(t) for t in each_text(texts)])) if len(texts) else [], pa.float64())
 
         return scored(text)
 

@@ -17,7 +17,6 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 
 from shopscope.llm.components import connected_components
 from shopscope.llm.scratch import write_shared
+from shopscope.llm.texts import each_text
 
 SEED = 42
 CHUNK = 100_000  # shingles hashed at a time, so that a very long text needs little memory
@@ -56,12 +56,17 @@ def simhash(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(counts * 2 > len(starts), bitorder="little").view("<u8")[0])
 
 
+def simhashes(texts: pa.Array, shingle_words: int) -> np.ndarray:
+    """:func:`simhash` of every text, as signed 64-bit integers."""
+    return np.fromiter((simhash(t, shingle_words) for t in each_text(texts)), np.uint64, len(texts)).view(np.int64)
+
+
 def fingerprint(text: Column, shingle_words: int) -> Column:
     """SimHash of a text column as a (signed) long; a null text counts as empty."""
 
-    @F.pandas_udf("long")
-    def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([simhash(t, shingle_words) for t in texts], np.uint64).view(np.int64))
+    @F.arrow_udf("long")
+    def hashed(texts: pa.Array) -> pa.Array:
+        return pa.array(simhashes(texts, shingle_words))
 
     return hashed(text)
 

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from shopscope.llm.folds import CALIBRATION, training_labels
 from shopscope.llm.scratch import write_shared
+from shopscope.llm.texts import each_text, few_texts
 
 MAX_LABELS = 200_000  # labelled documents to learn from, at most; chosen by a hash of their id
 DISCOUNT = 2  # documents
@@ -47,7 +48,6 @@ ASCII_LETTERS = {c: chr(c) if WORD.match(chr(c)) else " " for c in range(128)}
 OTHER = ""  # stands for all words outside the vocabulary
 PART_WORDS = 256  # whose preceding words are merged together
 MAX_PAIRS = 1_000_000  # different neighbours that a task holds before it passes them on
-TEXTS = 200  # looked at together
 MAX_COUNTS = 200_000  # that a task holds before it passes them on to be added up
 
 
@@ -134,12 +134,16 @@ class ToxicityModel:
             followers = next_followers
         return total / len(found) if found else 0.0
 
+    def compare_all(self, texts: pa.Array) -> np.ndarray:
+        """:meth:`compare` for every text."""
+        return np.fromiter(map(self.compare, each_text(texts)), float, len(texts))
+
     def score_text(self, text: Column) -> Column:
         """Probability that each text is toxic."""
 
-        @F.pandas_udf("double")
-        def scored(texts: pd.Series) -> pd.Series:
-            return pd.Series(_chance(np.array([self.compare(t) for t in texts], float), np.array(self.weights)))
+        @F.arrow_udf("double")
+        def scored(texts: pa.Array) -> pa.Array:
+            return pa.array(_chance(self.compare_all(texts), np.array(self.weights)))
 
         return scored(text)
 
@@ -173,8 +177,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABEL
 
 def _few_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str | None]]:
     for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS):
-            yield batch.column("text").slice(at, TEXTS).to_pylist()
+        yield from few_texts(batch.column("text"))
 
 
 def _count(docs: DataFrame) -> dict[str, int]:
@@ -312,9 +315,9 @@ def _chance(compared: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def _fit_scale(labelled: DataFrame, model: ToxicityModel, steps: int = 50) -> tuple[float, float]:
     """Logistic regression of the labels on the compared likelihoods of documents that no class count has seen."""
 
-    @F.pandas_udf("double")
-    def compared(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.compare(t) for t in texts], dtype=float)
+    @F.arrow_udf("double")
+    def compared(texts: pa.Array) -> pa.Array:
+        return pa.array(model.compare_all(texts))
 
     weights = np.zeros(2)
     rows = labelled.select("label", compared("text").alias("compared")).toPandas()

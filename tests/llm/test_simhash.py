@@ -1,9 +1,11 @@
 import random
+import tracemalloc
 
+import pyarrow as pa
 import xxhash
 
 from shopscope.llm.components import connected_components
-from shopscope.llm.simhash import BkTree, fingerprint_links, keep_one_of_each_group, near_duplicates, simhash
+from shopscope.llm.simhash import BkTree, fingerprint_links, keep_one_of_each_group, near_duplicates, simhash, simhashes
 
 
 def plain_simhash(text):
@@ -74,3 +76,16 @@ def test_one_document_of_each_group_stays(docs, documents):
 
 def test_no_documents(no_docs):
     assert near_duplicates(no_docs).collect() == []
+
+
+def test_a_large_batch_is_hashed_without_holding_all_its_texts():
+    words = [f"word{i}" for i in range(1000)]
+    texts = pa.array([None, ""] + [" ".join(words[i % 7:]) for i in range(3000)])  # 24 MB
+    tracemalloc.start()
+    try:
+        found = simhashes(texts, 3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < texts.nbytes / 4
+    assert [int(v) % (1 << 64) for v in found[:9]] == [simhash(t, 3) for t in texts[:9].to_pylist()]
