@@ -51,13 +51,23 @@ def transform(data: bytes, depth: int) -> Transform:
         order = np.argsort(key)
         if sorted_by >= depth:
             letter = letter_bytes(depth)
-            return Transform(np.roll(_strings(values, letter), letter)[order], order)
+            del key
+            return Transform(np.roll(_strings(values, letter), letter)[order], order.astype(np.int32))
         rank = np.empty(len(key), np.uint64)
         rank[order] = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)])
         key = rank << np.uint64(32) | np.roll(rank, -sorted_by)
         sorted_by *= 2
 
 
+def _numbered(values: np.ndarray) -> np.ndarray:
+    """Each value's place among the different values."""
+    order = np.argsort(values)
+    values = values[order]
+    numbers = np.zeros(len(values), np.uint32)
+    numbers[order[1:]] = np.cumsum(values[1:] != values[:-1], dtype=np.uint32)
+    return numbers
+
+
 def merge(transforms: Sequence[Transform], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Merged order of all suffixes by their first ``depth`` bytes.
 
@@ -68,24 +78,27 @@ def merge(transforms: Sequence[Transform], depth: int) -> tuple[np.ndarray, np.n
     if len(transforms) > MAX_SHARDS or sum(sizes) > MAX_BYTES:
         raise ValueError("too much to merge at once")
     # Letters are numbered in order, so that a letter, a block and a shard fit in one number.
-    numbered = np.unique(np.concatenate([t.before for t in transforms]), return_inverse=True)[1].astype(np.uint64) << np.uint64(36)
-    letters = np.split(numbered, np.cumsum(sizes)[:-1])
+    letters = np.split(_numbered(np.concatenate([t.before for t in transforms])), np.cumsum(sizes)[:-1])
     shard = np.repeat(np.arange(len(sizes), dtype=np.uint8), sizes)
-    before, block = np.empty(len(shard), np.uint64), np.zeros(len(shard), np.uint64)
+    # The rounds work in place: new arrays for each step would take twice the memory.
+    place, block = np.empty(len(shard), np.uint64), np.zeros(len(shard), np.uint32)
     common, alike = np.full(len(shard), depth, np.int32), np.ones(len(shard), bool)
     common[:1], alike[:1] = 0, False
     border = np.zeros(len(shard), bool)
     for k in range(depth // size):
         for i, own in enumerate(letters):
-            before[shard == i] = own
-        place = before | block << np.uint64(8) | shard
+            place[shard == i] = own
+        place <<= np.uint64(28)
+        place |= block
+        place <<= np.uint64(8)
+        place |= shard
         place.sort()
         shard = place.astype(np.uint8)
         place >>= np.uint64(8)
         np.not_equal(place[1:], place[:-1], out=border[1:])
         common[border & alike] = k * size
         alike &= ~border
-        block = np.cumsum(border, dtype=np.uint64)
+        np.cumsum(border, dtype=np.uint32, out=block)
     return shard, common
 
 

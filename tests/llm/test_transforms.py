@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -18,3 +19,16 @@ def test_merge_against_sorting_all_suffixes(depth):
         ordered, size = sorted(counts.elements()), letter_bytes(depth)
         common = [next((k for k in range(depth) if a[k] != b[k]), depth) // size * size for a, b in zip(ordered, ordered[1:])]
         assert merge([transform(s, depth) for s in shards], depth)[1].tolist() == [0, *common]
+
+
+def test_merging_takes_little_memory():
+    rng = random.Random(2)
+    shards = [rng.randbytes(200_000) + b"a passage that both shards hold" for _ in range(2)]  # made up for the test
+    tracemalloc.start()
+    try:
+        found = repeated_starts(shards, 24)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [sorted(f) for f in found] == [list(range(200_000, 200_008))] * 2
+    assert peak < 60 * sum(map(len, shards))
