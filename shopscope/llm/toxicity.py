@@ -21,7 +21,6 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import cached_property
 from itertools import chain, count, repeat
 from math import log
 from zlib import compress, decompress
@@ -104,28 +103,35 @@ def _mixture(ratio: float) -> float:
     return log(1 - TOXIC_SHARE + TOXIC_SHARE * ratio)
 
 
+Known = dict[str, tuple[float, float, dict[str, float] | None]]
+
+
+def by_first_word(ratios: Mapping[str, float]) -> Known:
+    """Per word: its ratio and that ratio's log-likelihood difference, and the ratios of words known to follow it."""
+    found: Known = {e: (r, _mixture(r), None) for e, r in ratios.items() if " " not in e}
+    same = {w: w for w in found}  # one string for each word, however many pairs it ends
+    for expression, ratio in ratios.items():
+        if " " in expression:
+            first, second = expression.split(" ")
+            if found[first][2] is None:
+                found[first] = (*found[first][:2], {})
+            found[first][2][same[second]] = ratio
+    return found
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """How many times likelier each expression is in toxic documents, and the scale of the score."""
+    """How many times likelier each expression is in toxic documents, by its first word, and the scale of the score.
 
-    ratios: dict[str, float]
-    weights: tuple[float, float] = (0.0, 0.0)
+    Every Python worker holds a model, so it is kept in the one form that scoring needs.
+    """
 
-    @cached_property
-    def _after(self) -> dict[str, tuple[float, float, dict[str, float] | None]]:
-        """Per word: its ratio and that ratio's log-likelihood difference, and the ratios of words known to follow it."""
-        found = {e: (r, _mixture(r), None) for e, r in self.ratios.items() if " " not in e}
-        for expression, ratio in self.ratios.items():
-            if " " in expression:
-                first, second = expression.split(" ")
-                if found[first][2] is None:
-                    found[first] = (*found[first][:2], {})
-                found[first][2][second] = ratio
-        return found
+    known: Known
+    weights: tuple[float, float] = (0.0, 0.0)
 
     def compare(self, text: str | None) -> float:
         """Length-normalised difference of the toxic and the ordinary log-likelihood; 0 for a text without words."""
-        found, known = words(text), self._after
+        found, known = words(text), self.known
         total, followers = 0.0, None
         for word, (ratio, difference, next_followers) in zip(found, map(known.get, found, repeat(known[OTHER]))):
             if followers and word in known:
@@ -157,7 +163,7 @@ def word_models(toxic: Mapping[str, int], ordinary: Mapping[str, int], preceding
     for counts in (toxic, ordinary):
         single = word_chances(counts, shared)
         chances.append(single | pair_chances(counts, single, pairs))
-    return ToxicityModel({e: chance / chances[1][e] for e, chance in chances[0].items()})
+    return ToxicityModel(by_first_word({e: chance / chances[1][e] for e, chance in chances[0].items()}))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> ToxicityModel:

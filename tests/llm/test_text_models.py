@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopscope.llm.folds import fold
 from shopscope.llm.quality import STATISTICS, quality_model, statistics
 from shopscope.llm.queries import quality_scores, toxicity_scores
-from shopscope.llm.toxicity import DISCOUNT, TOXIC_SHARE, WORD, _count_known, _preceding_words, count_documents, fit_toxicity, words
+from shopscope.llm.toxicity import DISCOUNT, TOXIC_SHARE, WORD, _count_known, _preceding_words, by_first_word, count_documents, fit_toxicity, words
 from tests.conftest import data_root
 
 
@@ -152,3 +152,10 @@ def test_statistics_of_a_repetitive_text():
 def test_folds_follow_the_checksum_of_the_id(spark):
     rows = spark.range(50).select("id", fold(F.col("id"))).collect()
     assert all(f == zlib.crc32(str(i).encode()) % 5 for i, f in rows)
+
+
+def test_a_toxicity_model_keeps_each_word_once():
+    known = by_first_word({"": 1.0, "stone": 2.0, "bank": 0.5, "stone ": 0.9, "bank ": 0.8, "stone bank": 3.0, "bank bank": 4.0})
+    assert known["stone"][::2] == (2.0, {"": 0.9, "bank": 3.0}) and known["bank"][2] == {"": 0.8, "bank": 4.0} and known[""][2] is None
+    words = {id(w) for w in known}
+    assert all(id(w) in words for _, _, followers in known.values() for w in followers or ())
